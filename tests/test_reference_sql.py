@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.plans import funnel, model, staging
+from cohortkit.plans import churn, funnel, model, retention, staging
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -41,6 +41,26 @@ CASES = [
     (funnel.engagement_gap, funnel.ENGAGEMENT_GAP_SQL, False),
     (funnel.kpi_summary, funnel.KPI_SUMMARY_SQL, False),
     (funnel.signup_to_subscribe, funnel.SIGNUP_TO_SUBSCRIBE_SQL, False),
+    (retention.daily_activity, retention.DAILY_ACTIVITY_SQL, False),
+    (retention.signup_cohort, retention.SIGNUP_COHORT_SQL, False),
+    (retention.activity_offsets, retention.ACTIVITY_OFFSETS_SQL, False),
+    (retention.retention_matrix, retention.RETENTION_MATRIX_SQL, True),
+    (retention.retention_by_device, retention.RETENTION_BY_DEVICE_SQL, False),
+    (retention.retention_by_country, retention.RETENTION_BY_COUNTRY_SQL, False),
+    (retention.retention_curve, retention.RETENTION_CURVE_SQL, False),
+    (retention.weekly_cohort_retention, retention.WEEKLY_COHORT_RETENTION_SQL, False),
+    (retention.rolling_retention, retention.ROLLING_RETENTION_SQL, False),
+    (retention.active_users_daily, retention.ACTIVE_USERS_DAILY_SQL, False),
+    (churn.user_last_activity, churn.USER_LAST_ACTIVITY_SQL, False),
+    (churn.churn_flags, churn.CHURN_FLAGS_SQL, True),
+    (churn.churn_by_cohort, churn.CHURN_BY_COHORT_SQL, True),
+    (churn.churn_by_device, churn.CHURN_BY_DEVICE_SQL, False),
+    (churn.churn_by_country, churn.CHURN_BY_COUNTRY_SQL, False),
+    (churn.point_in_time_churn, churn.POINT_IN_TIME_CHURN_SQL, False),
+    (churn.reactivated_users, churn.REACTIVATED_USERS_SQL, False),
+    (churn.cancellation_by_cohort, churn.CANCELLATION_BY_COHORT_SQL, False),
+    (churn.subscription_spans, churn.SUBSCRIPTION_SPANS_SQL, False),
+    (churn.lifecycle_stage_snapshot, churn.LIFECYCLE_STAGE_SNAPSHOT_SQL, False),
 ]
 
 
