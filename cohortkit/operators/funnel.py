@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit import config
@@ -225,3 +225,166 @@ def signup_to_subscribe(fst: DataFrame) -> DataFrame:
     """Overall signup-to-subscription rate with no window and no segment."""
     c = fst.agg(F.count("signup_time").alias("signup_users"), F.count("subscribe_time").alias("subscribed_users"))
     return c.withColumn("signup_to_subscribe_pct", pct("subscribed_users", "signup_users"))
+
+
+def ordered_funnel(fact: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
+    """Strict funnel: users who did the steps in order, each at or after the previous.
+
+    ``t1`` is the first time of step 1; ``tk`` is the first time of step k at
+    or after ``t(k-1)``. Each step is one join of that step's rows to the
+    users still in the funnel, then a per-user minimum.
+    """
+    step_counts = []
+    reached = fact.where(F.col("event_name") == steps[0]).groupBy("user_id").agg(F.min("event_ts_utc").alias("_t"))
+    step_counts.append(reached.agg(F.count(F.lit(1)).alias("users")).select(F.lit(1).alias("step_number"), F.lit(steps[0]).alias("event_name"), "users"))
+    for k, step in enumerate(steps[1:], start=2):
+        rows = fact.where(F.col("event_name") == step).select("user_id", F.col("event_ts_utc").alias("_ts"))
+        reached = (
+            rows.join(reached, "user_id")
+            .where(F.col("_ts") >= F.col("_t"))
+            .groupBy("user_id")
+            .agg(F.min("_ts").alias("_t"))
+        )
+        step_counts.append(
+            reached.agg(F.count(F.lit(1)).alias("users")).select(F.lit(k).alias("step_number"), F.lit(step).alias("event_name"), "users")
+        )
+    out = step_counts[0]
+    for r in step_counts[1:]:
+        out = out.unionByName(r)
+    # Five rows: the running comparisons need no partitioning.
+    w = Window.partitionBy(F.lit(0)).orderBy("step_number")
+    return out.select(
+        F.col("step_number").cast("int"),
+        "event_name",
+        "users",
+        pct("users", F.lag("users").over(w)).alias("pct_of_previous"),
+        pct("users", F.first("users").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("pct_of_first"),
+    )
+
+
+def funnel_by_segment_month(fact: DataFrame) -> DataFrame:
+    """Funnel counts by landing month, country and device, each user once.
+
+    A user's segment is the country and device of their landing row at the
+    first landing time (ties: smallest event id, then country, then device,
+    nulls first), found with a struct minimum in the same per-user
+    aggregation as the step times.
+    """
+    name = F.col("event_name")
+    landing = F.when(name == "landing_page", F.struct("event_ts_utc", "event_id", "country", "device_type"))
+    per_user = fact.groupBy("user_id").agg(
+        F.min(landing).alias("_land"),
+        F.min(F.when(name == "signup", F.col("event_ts_utc"))).alias("_signup"),
+        F.min(F.when(name == "subscribe", F.col("event_ts_utc"))).alias("_sub"),
+    )
+    return (
+        per_user.where(F.col("_land").isNotNull())
+        .groupBy(
+            F.trunc(F.to_date("_land.event_ts_utc"), "month").alias("landing_month"),
+            F.col("_land.country").alias("country"),
+            F.col("_land.device_type").alias("device_type"),
+        )
+        .agg(F.count(F.lit(1)).alias("landing_users"), F.count("_signup").alias("signup_users"), F.count("_sub").alias("subscribed_users"))
+        .withColumn("landing_to_subscribe_pct", pct("subscribed_users", "landing_users"))
+    )
+
+
+def step_conversion_windows(fst: DataFrame, windows: Sequence[int] = (1, 7, 30), steps: Sequence[str] = STEPS) -> DataFrame:
+    """Share of users converting between consecutive steps within each window.
+
+    Converted means the next step's first time is at or after this step's and
+    at most ``window`` days later, both ends inclusive.
+    """
+    aggs, specs = [], []
+    for i, (a, b) in enumerate(zip(TIMES, TIMES[1:])):
+        aggs.append(F.count(a).alias(f"_base{i}"))
+        for wd in windows:
+            ok = (F.col(b) >= F.col(a)) & (F.col(b) <= F.col(a) + F.make_dt_interval(F.lit(wd)))
+            aggs.append(F.count_if(ok).alias(f"_c{i}_{wd}"))
+            specs.append((steps[i], steps[i + 1], wd, f"_base{i}", f"_c{i}_{wd}"))
+    one = fst.agg(*aggs)
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(f).alias("from_step"), F.lit(t).alias("to_step"), F.lit(wd).alias("window_days"),
+                    F.col(base).alias("base_users"), F.col(conv).alias("converted_users"),
+                )
+                for f, t, wd, base, conv in specs
+            ]
+        )
+    )
+    return one.select(rows.alias("r")).select(
+        "r.from_step", "r.to_step", "r.window_days", "r.base_users", "r.converted_users",
+        pct("r.converted_users", "r.base_users").alias("conversion_pct"),
+    )
+
+
+HISTOGRAM_BUCKETS = (
+    ("negative", None, 0),
+    ("under_1h", 0, 1),
+    ("1h_to_1d", 1, 24),
+    ("1d_to_7d", 24, 168),
+    ("7d_to_30d", 168, 720),
+    ("over_30d", 720, None),
+)
+
+
+def time_to_convert_histogram(fst: DataFrame) -> DataFrame:
+    """Users by hours from first signup to first subscribe, in six fixed buckets."""
+    d = micros_between("signup_time", "subscribe_time")
+    both = fst.where(F.col("signup_time").isNotNull() & F.col("subscribe_time").isNotNull()).select(d.alias("d"))
+    conds = []
+    for label, lo, hi in HISTOGRAM_BUCKETS:
+        c = F.lit(True)
+        if lo is not None:
+            c = c & (F.col("d") >= F.lit(lo * MICROS_PER_HOUR))
+        if hi is not None:
+            c = c & (F.col("d") < F.lit(hi * MICROS_PER_HOUR))
+        conds.append(F.count_if(c).alias(label))
+    one = both.agg(F.count(F.lit(1)).alias("_all"), *conds)
+    rows = F.explode(
+        F.array(*[F.struct(F.lit(lab).alias("bucket"), F.lit(i + 1).alias("bucket_order"), F.col(lab).alias("users")) for i, (lab, _, _) in enumerate(HISTOGRAM_BUCKETS)])
+    )
+    return one.select("_all", rows.alias("r")).select("r.bucket", "r.bucket_order", "r.users", pct("r.users", "_all").alias("pct_of_users"))
+
+
+def cohort_funnel_matrix(fact: DataFrame, steps: Sequence[str] = STEPS, cancel: str = "cancel") -> DataFrame:
+    """Per signup month, how many of the month's signups reached each later step or cancelled."""
+    fst = first_times(fact, list(steps) + [cancel], list(TIMES) + ["_cancel"])
+    return (
+        fst.where(F.col("signup_time").isNotNull())
+        .groupBy(month_of("signup_time").alias("signup_month"))
+        .agg(
+            F.count(F.lit(1)).alias("signed_users"),
+            F.count("verify_time").alias("verified_users"),
+            F.count("trial_time").alias("trial_users"),
+            F.count("subscribe_time").alias("subscribed_users"),
+            F.count("_cancel").alias("cancelled_users"),
+        )
+        .withColumn("subscribe_pct", pct("subscribed_users", "signed_users"))
+    )
+
+
+QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
+
+
+def approx_time_to_convert_quantiles(fst: DataFrame, quantiles: Sequence[float] = QUANTILES, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantiles of hours from first signup to first subscribe.
+
+    One mergeable ``percentile_approx`` sketch; each answer is an observed
+    value. Always one row per quantile, null when no user has both steps.
+    """
+    d = micros_between("signup_time", "subscribe_time")
+    one = fst.where(F.col("signup_time").isNotNull() & F.col("subscribe_time").isNotNull()).agg(
+        F.percentile_approx(d, list(quantiles), accuracy).alias("_q")
+    )
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(q).alias("quantile"), (F.element_at("_q", i + 1) / F.lit(float(MICROS_PER_HOUR))).alias("hours_approx"))
+                for i, q in enumerate(quantiles)
+            ]
+        )
+    )
+    return one.select(rows.alias("r")).select("r.quantile", "r.hours_approx")

@@ -233,3 +233,110 @@ SIGNUP_TO_SUBSCRIBE_SQL = f"""
 WITH c AS (SELECT count(signup_time) AS s, count(subscribe_time) AS p FROM ({FIRST_STEP_TIMES_SQL}) f)
 SELECT CAST(s AS BIGINT) AS signup_users, CAST(p AS BIGINT) AS subscribed_users, {pct_sql('p', 's')} AS signup_to_subscribe_pct FROM c
 """
+
+
+def ordered_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Strict in-order funnel counts and rates."""
+    fact, vocab = inputs.fact(spark, root)
+    return funnel.ordered_funnel(fact, vocab.steps)
+
+
+def funnel_by_segment_month(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel counts by landing month, country and device."""
+    return funnel.funnel_by_segment_month(inputs.fact(spark, root)[0])
+
+
+def step_conversion_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Step-to-step conversion within 1, 7 and 30 days."""
+    fact, vocab = inputs.fact(spark, root)
+    return funnel.step_conversion_windows(funnel.first_step_times(fact, vocab.steps), steps=vocab.steps)
+
+
+def time_to_convert_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Signup-to-subscribe hours in six buckets."""
+    return funnel.time_to_convert_histogram(_fst(spark, root))
+
+
+def cohort_funnel_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Per signup month, later steps reached and cancellations."""
+    fact, vocab = inputs.fact(spark, root)
+    return funnel.cohort_funnel_matrix(fact, vocab.steps)
+
+
+def approx_time_to_convert_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch quantiles of signup-to-subscribe hours."""
+    return funnel.approx_time_to_convert_quantiles(_fst(spark, root))
+
+
+ORDERED_FUNNEL_SQL = f"""
+WITH c AS ({CLEAN_EVENTS_SQL}),
+t1 AS (SELECT user_id, min(event_ts_utc) AS t FROM c WHERE event_name = 'landing_page' GROUP BY user_id),
+t2 AS (SELECT c.user_id, min(c.event_ts_utc) AS t FROM c JOIN t1 ON c.user_id = t1.user_id AND c.event_ts_utc >= t1.t WHERE c.event_name = 'signup' GROUP BY c.user_id),
+t3 AS (SELECT c.user_id, min(c.event_ts_utc) AS t FROM c JOIN t2 ON c.user_id = t2.user_id AND c.event_ts_utc >= t2.t WHERE c.event_name = 'verify_email' GROUP BY c.user_id),
+t4 AS (SELECT c.user_id, min(c.event_ts_utc) AS t FROM c JOIN t3 ON c.user_id = t3.user_id AND c.event_ts_utc >= t3.t WHERE c.event_name = 'start_trial' GROUP BY c.user_id),
+t5 AS (SELECT c.user_id, min(c.event_ts_utc) AS t FROM c JOIN t4 ON c.user_id = t4.user_id AND c.event_ts_utc >= t4.t WHERE c.event_name = 'subscribe' GROUP BY c.user_id),
+n AS (SELECT 1 AS step_number, 'landing_page' AS event_name, (SELECT count(*) FROM t1) AS users
+      UNION ALL SELECT 2, 'signup', (SELECT count(*) FROM t2)
+      UNION ALL SELECT 3, 'verify_email', (SELECT count(*) FROM t3)
+      UNION ALL SELECT 4, 'start_trial', (SELECT count(*) FROM t4)
+      UNION ALL SELECT 5, 'subscribe', (SELECT count(*) FROM t5))
+SELECT CAST(step_number AS INTEGER) AS step_number, event_name, CAST(users AS BIGINT) AS users,
+  {pct_sql('users', 'lag(users) OVER (ORDER BY step_number)')} AS pct_of_previous,
+  {pct_sql('users', 'first_value(users) OVER (ORDER BY step_number)')} AS pct_of_first
+FROM n
+"""
+
+FUNNEL_BY_SEGMENT_MONTH_SQL = f"""
+WITH c AS ({CLEAN_EVENTS_SQL}),
+f AS ({FIRST_STEP_TIMES_SQL}),
+seg AS (SELECT user_id, country, device_type FROM c WHERE event_name = 'landing_page'
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_ts_utc, event_id, country NULLS FIRST, device_type NULLS FIRST) = 1),
+g AS (SELECT CAST(date_trunc('month', f.landing_time) AS DATE) AS landing_month, seg.country, seg.device_type,
+             count(*) AS l, count(f.signup_time) AS s, count(f.subscribe_time) AS p
+      FROM f JOIN seg ON f.user_id = seg.user_id WHERE f.landing_time IS NOT NULL GROUP BY 1, 2, 3)
+SELECT landing_month, country, device_type, CAST(l AS BIGINT) AS landing_users, CAST(s AS BIGINT) AS signup_users,
+       CAST(p AS BIGINT) AS subscribed_users, {pct_sql('p', 'l')} AS landing_to_subscribe_pct
+FROM g
+"""
+
+
+def _window_rows_sql() -> str:
+    parts = []
+    pairs = [("landing_page", "signup", "landing_time", "signup_time"), ("signup", "verify_email", "signup_time", "verify_time"),
+             ("verify_email", "start_trial", "verify_time", "trial_time"), ("start_trial", "subscribe", "trial_time", "subscribe_time")]
+    for fs, ts, a, b in pairs:
+        for wd in (1, 7, 30):
+            parts.append(
+                f"SELECT '{fs}' AS from_step, '{ts}' AS to_step, {wd} AS window_days, count({a}) AS base_users, "
+                f"count_if({b} >= {a} AND {b} <= {a} + INTERVAL {wd} DAY) AS converted_users FROM f"
+            )
+    return " UNION ALL ".join(parts)
+
+
+STEP_CONVERSION_WINDOWS_SQL = f"""
+WITH f AS ({FIRST_STEP_TIMES_SQL}), r AS ({_window_rows_sql()})
+SELECT from_step, to_step, CAST(window_days AS INTEGER) AS window_days, CAST(base_users AS BIGINT) AS base_users,
+       CAST(converted_users AS BIGINT) AS converted_users, {pct_sql('converted_users', 'base_users')} AS conversion_pct
+FROM r
+"""
+
+TIME_TO_CONVERT_HISTOGRAM_SQL = f"""
+WITH f AS ({FIRST_STEP_TIMES_SQL}),
+d AS (SELECT {micros_sql('signup_time', 'subscribe_time')} / 3600000000.0 AS h FROM f WHERE signup_time IS NOT NULL AND subscribe_time IS NOT NULL),
+b AS (SELECT * FROM (VALUES ('negative', 1), ('under_1h', 2), ('1h_to_1d', 3), ('1d_to_7d', 4), ('7d_to_30d', 5), ('over_30d', 6)) v(bucket, bucket_order)),
+k AS (SELECT CASE WHEN h < 0 THEN 'negative' WHEN h < 1 THEN 'under_1h' WHEN h < 24 THEN '1h_to_1d' WHEN h < 168 THEN '1d_to_7d'
+                  WHEN h < 720 THEN '7d_to_30d' ELSE 'over_30d' END AS bucket FROM d),
+g AS (SELECT b.bucket, b.bucket_order, count(k.bucket) AS n, (SELECT count(*) FROM d) AS a FROM b LEFT JOIN k ON k.bucket = b.bucket GROUP BY 1, 2)
+SELECT bucket, CAST(bucket_order AS INTEGER) AS bucket_order, CAST(n AS BIGINT) AS users, {pct_sql('n', 'a')} AS pct_of_users FROM g
+"""
+
+COHORT_FUNNEL_MATRIX_SQL = f"""
+WITH f AS ({FIRST_STEP_TIMES_SQL}), c AS ({CLEAN_EVENTS_SQL}),
+g AS (SELECT CAST(date_trunc('month', signup_time) AS DATE) AS signup_month, count(*) AS n, count(verify_time) AS v,
+             count(trial_time) AS t, count(subscribe_time) AS s,
+             count_if(user_id IN (SELECT user_id FROM c WHERE event_name = 'cancel')) AS x
+      FROM f WHERE signup_time IS NOT NULL GROUP BY 1)
+SELECT signup_month, CAST(n AS BIGINT) AS signed_users, CAST(v AS BIGINT) AS verified_users, CAST(t AS BIGINT) AS trial_users,
+       CAST(s AS BIGINT) AS subscribed_users, CAST(x AS BIGINT) AS cancelled_users, {pct_sql('s', 'n')} AS subscribe_pct
+FROM g
+"""

@@ -98,3 +98,25 @@ g AS (
   FROM c GROUP BY user_id)
 SELECT user_id, cur.c AS country, cur.d AS device_type, first_seen_at, last_seen_at, events FROM g
 """
+
+PLAN_TRANSITIONS_SQL = f"""
+WITH s AS ({PLAN_STATE_SQL}),
+l AS (SELECT user_id, coalesce(plan_state, 'none') AS to_plan,
+        coalesce(lag(coalesce(plan_state, 'none')) OVER (PARTITION BY user_id ORDER BY event_ts_utc, event_id), 'none') AS from_plan FROM s)
+SELECT from_plan, to_plan, CAST(count(*) AS BIGINT) AS transitions, CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM l WHERE from_plan <> to_plan GROUP BY 1, 2
+"""
+
+USER_ATTRIBUTE_HISTORY_SQL = f"""
+WITH c AS (SELECT user_id, event_id, event_ts_utc, country, device_type FROM ({CLEAN_EVENTS_SQL}) x),
+o AS (SELECT *, lag(country) OVER w AS pc, lag(device_type) OVER w AS pd, row_number() OVER w AS rn FROM c
+      WINDOW w AS (PARTITION BY user_id ORDER BY event_ts_utc, event_id, country NULLS FIRST, device_type NULLS FIRST)),
+f AS (SELECT *, CASE WHEN rn = 1 OR pc IS DISTINCT FROM country OR pd IS DISTINCT FROM device_type THEN 1 ELSE 0 END AS n FROM o),
+v AS (SELECT *, sum(n) OVER (PARTITION BY user_id ORDER BY event_ts_utc, event_id, country NULLS FIRST, device_type NULLS FIRST
+                            ROWS UNBOUNDED PRECEDING) AS version FROM f),
+g AS (SELECT user_id, CAST(version AS INTEGER) AS version, first(country) AS country, first(device_type) AS device_type,
+             min(event_ts_utc) AS valid_from, CAST(count(*) AS BIGINT) AS events FROM v GROUP BY user_id, version)
+SELECT user_id, version, country, device_type, valid_from,
+       lead(valid_from) OVER (PARTITION BY user_id ORDER BY version) AS valid_to, events
+FROM g
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.plans import churn, funnel, model, retention, staging
+from cohortkit.plans import behaviour, churn, funnel, model, retention, staging
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     (model.table_preview, model.TABLE_PREVIEW_SQL, True),
     (model.plan_state, model.PLAN_STATE_SQL, False),
     (model.current_user_dimension, model.CURRENT_USER_DIMENSION_SQL, False),
+    (model.plan_transitions, model.PLAN_TRANSITIONS_SQL, False),
+    (model.user_attribute_history, model.USER_ATTRIBUTE_HISTORY_SQL, False),
     (funnel.first_step_times, funnel.FIRST_STEP_TIMES_REFERENCE_SQL, False),
     (funnel.funnel_counts, funnel.FUNNEL_COUNTS_SQL, False),
     (funnel.funnel_conversion, funnel.FUNNEL_CONVERSION_SQL, False),
@@ -61,6 +63,17 @@ CASES = [
     (churn.cancellation_by_cohort, churn.CANCELLATION_BY_COHORT_SQL, False),
     (churn.subscription_spans, churn.SUBSCRIPTION_SPANS_SQL, False),
     (churn.lifecycle_stage_snapshot, churn.LIFECYCLE_STAGE_SNAPSHOT_SQL, False),
+    (funnel.ordered_funnel, funnel.ORDERED_FUNNEL_SQL, False),
+    (funnel.funnel_by_segment_month, funnel.FUNNEL_BY_SEGMENT_MONTH_SQL, False),
+    (funnel.step_conversion_windows, funnel.STEP_CONVERSION_WINDOWS_SQL, False),
+    (funnel.time_to_convert_histogram, funnel.TIME_TO_CONVERT_HISTOGRAM_SQL, False),
+    (funnel.cohort_funnel_matrix, funnel.COHORT_FUNNEL_MATRIX_SQL, False),
+    (behaviour.sessionize_events, behaviour.SESSIONIZE_EVENTS_SQL, False),
+    (behaviour.session_summary, behaviour.SESSION_SUMMARY_SQL, False),
+    (behaviour.journey_transitions, behaviour.JOURNEY_TRANSITIONS_SQL, False),
+    (behaviour.heavy_users, behaviour.HEAVY_USERS_SQL, True),
+    (behaviour.user_activity_summary, behaviour.USER_ACTIVITY_SUMMARY_SQL, False),
+    (behaviour.event_volume_daily, behaviour.EVENT_VOLUME_DAILY_SQL, False),
 ]
 
 
