@@ -44,18 +44,6 @@ def csv_line(raw: DataFrame) -> Column:
     return F.concat_ws(",", *parts)
 
 
-def _prepend_header(batches):
-    """Start a partition's text with the header line; rows pass through in order."""
-    import pandas as pd
-
-    first = True
-    for pdf in batches:
-        if first:
-            yield pd.DataFrame({"value": [HEADER]})
-            first = False
-        yield pdf
-
-
 def write_events_csv(raw: DataFrame, path: str) -> None:
     """Write headed CSV files ordered by user, time and event id (nulls first).
 
@@ -68,7 +56,21 @@ def write_events_csv(raw: DataFrame, path: str) -> None:
         F.col("user_id").asc_nulls_first(), F.col("event_timestamp").asc_nulls_first(), F.col("event_id").asc_nulls_first()
     )
     lines = ordered.select(csv_line(raw).alias("value"))
-    lines.mapInPandas(_prepend_header, "value string").write.mode("errorifexists").text(path)
+    header = HEADER
+
+    # Defined here so that it travels to the workers by value.
+    def prepend_header(batches):
+        """Start a partition's text with the header line; rows pass through in order."""
+        import pandas as pd
+
+        first = True
+        for pdf in batches:
+            if first:
+                yield pd.DataFrame({"value": [header]})
+                first = False
+            yield pdf
+
+    lines.mapInPandas(prepend_header, "value string").write.mode("errorifexists").text(path)
 
 
 def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
