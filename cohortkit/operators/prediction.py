@@ -161,8 +161,15 @@ def churn_risk_scores(
         .join(idle_label(fact, train_date, horizon_days, engaged), "user_id", "left")
         .select("*", F.when(F.col("returned").isNull(), 1.0).otherwise(0.0).alias("label"))
     )
+    features = churn_features(fact, score_date, engaged)
+    # Two numbers: how many training users went idle and how many came back.
+    classes = train.agg(F.count_if(F.col("label") == 1.0).alias("idle"), F.count_if(F.col("label") == 0.0).alias("back")).first()
+    if not classes or min(classes["idle"], classes["back"]) == 0:
+        # Nothing to learn from: rank by idle time, capped at the horizon.
+        idle = F.least(F.col("days_since_last_engaged") / F.lit(float(horizon_days)), F.lit(1.0))
+        return features.select("user_id", idle.alias("churn_score"))
     model = _fit_classifier(train, CHURN_FEATURES, "label")
-    scored = model.transform(churn_features(fact, score_date, engaged))
+    scored = model.transform(features)
     return scored.select("user_id", _positive_probability().alias("churn_score"))
 
 
@@ -288,11 +295,25 @@ def subscribe_propensity_scores(
     train = first_hour_features(fact, later, observe_hours).join(
         _subscribed_within(fact, later, observe_hours, window_days), "user_id", "left"
     ).fillna({"label": 0.0})
+    features = first_hour_features(fact, scored_users, observe_hours)
+    # Two numbers: how many training signups did and did not subscribe.
+    classes = train.agg(F.count_if(F.col("label") == 1.0).alias("yes"), F.count_if(F.col("label") == 0.0).alias("no")).first()
+    if not classes or min(classes["yes"], classes["no"]) == 0:
+        return features.select("user_id", first_hour_progress().alias("subscribe_score"))
     model = _fit_classifier(train, PROPENSITY_FEATURES, "label")
-    scored = model.transform(first_hour_features(fact, scored_users, observe_hours))
+    scored = model.transform(features)
     return scored.select("user_id", _positive_probability().alias("subscribe_score"))
 
 
+def first_hour_progress() -> Column:
+    """A score in [0, 1] without training: how far the first hour went down the funnel.
+
+    Used when the log holds no later signups of both outcomes to learn from.
+    """
+    uses = F.least(F.col("feature_uses_first_hour"), F.lit(3.0)) / F.lit(3.0)
+    return (F.col("verified_first_hour") + F.col("trial_first_hour") + uses + F.col("landed_before_signup")) / F.lit(4.0)
+
+
 # Daily active users forecast ------------------------------------------------------------------
 
 

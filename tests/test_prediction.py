@@ -85,3 +85,22 @@ def test_forecast_follows_the_last_received_date(spark, sf001):
     assert [pd.Timestamp(d).date() for d in got["forecast_date"]] == [last + dt.timedelta(days=k) for k in range(1, 29)]
     assert (got["dau_low"] <= got["dau_forecast"]).all() and (got["dau_forecast"] <= got["dau_high"]).all()
     assert (got["dau_low"] >= 0).all()
+
+
+def test_propensity_scores_without_later_signups_fall_back_to_first_hour_progress(spark):
+    # Made-up rows: two signups inside the scored range and no later cohort to learn from.
+    from cohortkit.operators import funnel, prediction as ops
+
+    t = dt.datetime
+    rows = [
+        (1, 10, "landing_page", t(2024, 3, 1, 9, 0), "web", "US", None),
+        (2, 10, "signup", t(2024, 3, 1, 9, 5), "web", "US", None),
+        (3, 10, "verify_email", t(2024, 3, 1, 9, 20), "web", "US", None),
+        (4, 11, "signup", t(2024, 3, 2, 9, 5), "mobile", "DE", None),
+        (5, 11, "subscribe", t(2024, 3, 9, 9, 5), "mobile", "DE", "pro"),
+    ]
+    fact = spark.createDataFrame(rows, "event_id bigint, user_id bigint, event_name string, event_ts_utc timestamp_ntz, "
+                                 "device_type string, country string, plan_type string")
+    log = spark.createDataFrame([(t(2024, 3, 10),)], "received_at timestamp_ntz")
+    got = {r.user_id: r.subscribe_score for r in ops.subscribe_propensity_scores(fact, funnel.first_step_times(fact), log).collect()}
+    assert got == {10: 0.5, 11: 0.0}
