@@ -53,7 +53,11 @@ def _start(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
 
-# Keyed tables rewritten per micro-batch -----------------------------------------------------------
+# Keyed tables kept as change logs ---------------------------------------------------------------
+
+EPOCH_COLUMN = "batch_epoch"
+COMPACTED = "compacted"
+COMPACT_EVERY = 100
 
 
 def _epoch_done(spark: SparkSession, root: str, table: str, epoch: int) -> bool:
@@ -61,25 +65,57 @@ def _epoch_done(spark: SparkSession, root: str, table: str, epoch: int) -> bool:
     return any(v.startswith(prefix) for v in warehouse.versions(spark, root, table))
 
 
-def _write_epoch(spark: SparkSession, df: DataFrame, root: str, table: str, epoch: int) -> None:
-    warehouse.write_version(df, root, table, f"{epoch:012d}-{uuid.uuid4().hex[:8]}")
+def _write_epoch(spark: SparkSession, df: DataFrame, root: str, table: str, epoch: int, tag: str | None = None) -> None:
+    warehouse.write_version(df, root, table, f"{epoch:012d}-{tag or uuid.uuid4().hex[:8]}")
+
 
+def upsert_keyed(
+    spark: SparkSession,
+    updates: DataFrame,
+    epoch: int,
+    root: str,
+    table: str,
+    keys: Sequence[str],
+    compact_every: int = COMPACT_EVERY,
+) -> None:
+    """Record the rows of ``updates`` as the values of their keys as of micro-batch ``epoch``.
 
-def upsert_keyed(spark: SparkSession, updates: DataFrame, epoch: int, root: str, table: str, keys: Sequence[str]) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` and keep the rest; one version per batch."""
+    Each micro-batch appends only its own rows, tagged with the batch id, as
+    one new folder, so a write costs the size of the batch, not of the table.
+    A batch replayed after a restart finds its folder and writes nothing.
+    ``read_keyed`` folds the folders into one row per key (the value from the
+    latest batch); every ``compact_every`` batches that fold is written as one
+    folder, so reads of a long-running stream stay short.
+    """
     if _epoch_done(spark, root, table, epoch):
         return
-    # The micro-batch is read twice below; keep it for the length of this write.
-    updates = updates.persist()
-    current = warehouse.read_current(spark, root, table)
-    merged = updates if current is None else current.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    _write_epoch(spark, merged, root, table, epoch)
-    updates.unpersist()
+    _write_epoch(spark, updates.withColumn(EPOCH_COLUMN, F.lit(epoch).cast("long")), root, table, epoch)
+    if compact_every and epoch > 0 and epoch % compact_every == 0:
+        _write_epoch(spark, _fold(spark, root, table, keys), root, table, epoch, tag=COMPACTED)
+
 
+def _fold(spark: SparkSession, root: str, table: str, keys: Sequence[str]) -> DataFrame:
+    found = warehouse.versions(spark, root, table)
+    # Start from the newest compaction; only batches after it are read with it.
+    base = max((i for i, v in enumerate(found) if v.endswith(f"-{COMPACTED}")), default=0)
+    paths = [warehouse.version_path(root, table, v) for v in found[base:]]
+    changes = spark.read.parquet(*paths)
+    values = [c for c in changes.columns if c not in keys and c != EPOCH_COLUMN]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values, EPOCH_COLUMN), EPOCH_COLUMN).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values + [EPOCH_COLUMN]])
 
-def read_keyed(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """The current version of a keyed table written by a streaming query."""
-    return warehouse.read_current(spark, root, table)
+
+def read_keyed(spark: SparkSession, root: str, table: str, keys: Sequence[str] | None = None) -> DataFrame | None:
+    """The current content of a table written by a streaming query, or None before the first batch.
+
+    With ``keys``, the table is a change log (see ``upsert_keyed``) and the
+    result has one row per key; without, the newest batch's snapshot.
+    """
+    if not warehouse.versions(spark, root, table):
+        return None
+    if keys is None:
+        return warehouse.read_current(spark, root, table)
+    return _fold(spark, root, table, keys).drop(EPOCH_COLUMN)
 
 
 # Staging ---------------------------------------------------------------------------------------
