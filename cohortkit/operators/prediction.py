@@ -187,9 +187,9 @@ PROPENSITY_FEATURES = (
     "minutes_to_trial",
     "signup_hour_of_day",
     "signup_day_of_week",
-    "device_mobile",
-    "device_desktop",
-    "device_tablet",
+    "device_web",
+    "device_android",
+    "device_ios",
 )
 
 
@@ -235,9 +235,9 @@ def first_hour_features(
         F.coalesce(F.col("minutes_to_trial"), F.lit(unseen)).alias("minutes_to_trial"),
         F.hour("signup_time").cast("double").alias("signup_hour_of_day"),
         F.dayofweek("signup_time").cast("double").alias("signup_day_of_week"),
-        (F.col("device") == "mobile").cast("double").alias("device_mobile"),
-        (F.col("device") == "desktop").cast("double").alias("device_desktop"),
-        (F.col("device") == "tablet").cast("double").alias("device_tablet"),
+        (F.col("device") == "web").cast("double").alias("device_web"),
+        (F.col("device") == "android").cast("double").alias("device_android"),
+        (F.col("device") == "ios").cast("double").alias("device_ios"),
     ).fillna(0.0, subset=list(PROPENSITY_FEATURES))
 
 

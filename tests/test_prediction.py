@@ -96,8 +96,8 @@ def test_propensity_scores_without_later_signups_fall_back_to_first_hour_progres
         (1, 10, "landing_page", t(2024, 3, 1, 9, 0), "web", "US", None),
         (2, 10, "signup", t(2024, 3, 1, 9, 5), "web", "US", None),
         (3, 10, "verify_email", t(2024, 3, 1, 9, 20), "web", "US", None),
-        (4, 11, "signup", t(2024, 3, 2, 9, 5), "mobile", "DE", None),
-        (5, 11, "subscribe", t(2024, 3, 9, 9, 5), "mobile", "DE", "pro"),
+        (4, 11, "signup", t(2024, 3, 2, 9, 5), "android", "DE", None),
+        (5, 11, "subscribe", t(2024, 3, 9, 9, 5), "android", "DE", "pro"),
     ]
     fact = spark.createDataFrame(rows, "event_id bigint, user_id bigint, event_name string, event_ts_utc timestamp_ntz, "
                                  "device_type string, country string, plan_type string")
