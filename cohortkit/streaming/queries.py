@@ -139,9 +139,12 @@ def start_clean_events(
             for _ in batches:
                 pass
             return
-        rows = pd.concat(list(batches))
+        rows = None
+        for pdf in batches:
+            rows = pdf if rows is None else pd.concat([rows, pdf], ignore_index=True)
         state.update((True,))
-        yield rows.sort_values("received_at", kind="stable").head(1)
+        # Most ids arrive once; otherwise the first row with the smallest receipt time.
+        yield rows if len(rows) == 1 else rows.iloc[[int(rows["received_at"].to_numpy().argmin())]]
 
     firsts = clean_stream(raw, known).groupBy("event_id").applyInPandasWithState(
         first_version,
