@@ -49,8 +49,25 @@ def as_wall_clock(instant: Column | str) -> Column:
     return _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
 
 
-def _start(writer, trigger: dict | None):
-    return writer.trigger(**trigger) if trigger else writer
+def _start(
+    raw: DataFrame, writer, trigger: dict | None, state_partitions: int | None, path: str | None = None
+) -> StreamingQuery:
+    """Start ``writer``; ``state_partitions`` sets the number of state-store partitions.
+
+    A stateful query takes that number from ``spark.sql.shuffle.partitions``
+    when it first starts and keeps it in its checkpoint, so it is set only
+    around the start and the session's own value is restored at once.
+    """
+    writer = writer.trigger(**trigger) if trigger else writer
+    spark = raw.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    if state_partitions is not None:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start(path) if path is not None else writer.start()
+    finally:
+        spark.conf.set(key, old)
 
 
 # Keyed tables kept as change logs ---------------------------------------------------------------
@@ -122,7 +139,12 @@ def read_keyed(spark: SparkSession, root: str, table: str, keys: Sequence[str] |
 
 
 def start_clean_events(
-    raw: DataFrame, sink: str, checkpoint: str, known: Sequence[str] = config.KNOWN_EVENTS, trigger: dict | None = None
+    raw: DataFrame,
+    sink: str,
+    checkpoint: str,
+    known: Sequence[str] = config.KNOWN_EVENTS,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Clean rows as they arrive and append each event id once to a Parquet sink.
 
@@ -154,15 +176,20 @@ def start_clean_events(
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
     writer = firsts.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _start(writer, trigger).start(sink)
+    return _start(raw, writer, trigger, state_partitions, sink)
 
 
 # Live reports ----------------------------------------------------------------------------------
 
 
 def start_daily_active_users(
-    raw: DataFrame, root: str, checkpoint: str, engaged: Sequence[str] = config.ENGAGEMENT_EVENTS, known: Sequence[str] = config.KNOWN_EVENTS,
-    trigger: dict | None = None
+    raw: DataFrame,
+    root: str,
+    checkpoint: str,
+    engaged: Sequence[str] = config.ENGAGEMENT_EVENTS,
+    known: Sequence[str] = config.KNOWN_EVENTS,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``daily_active_users`` (activity_date, dau) current, however late rows arrive.
 
@@ -181,15 +208,20 @@ def start_daily_active_users(
         upsert_keyed(batch.sparkSession, batch, epoch, root, "daily_active_users", ["activity_date"])
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _start(writer, trigger).start()
+    return _start(raw, writer, trigger, state_partitions)
 
 
 FUNNEL_LABELS = ("landing_users", "signed_up_users", "verified_users", "trial_users", "subscribed_users")
 
 
 def start_funnel_counts(
-    raw: DataFrame, root: str, checkpoint: str, steps: Sequence[str] = config.FUNNEL_STEPS, known: Sequence[str] = config.KNOWN_EVENTS,
-    trigger: dict | None = None
+    raw: DataFrame,
+    root: str,
+    checkpoint: str,
+    steps: Sequence[str] = config.FUNNEL_STEPS,
+    known: Sequence[str] = config.KNOWN_EVENTS,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Publish the running funnel step counts (one row) after every micro-batch."""
     firsts = clean_stream(raw, known).where(F.col("event_name").isin(list(steps))).select("user_id", "event_name").dropDuplicates(
@@ -207,12 +239,17 @@ def start_funnel_counts(
         _write_epoch(spark, row, root, "funnel_counts", epoch)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _start(writer, trigger).start()
+    return _start(raw, writer, trigger, state_partitions)
 
 
 def start_user_last_activity(
-    raw: DataFrame, root: str, checkpoint: str, engaged: Sequence[str] = config.ENGAGEMENT_EVENTS, known: Sequence[str] = config.KNOWN_EVENTS,
-    trigger: dict | None = None
+    raw: DataFrame,
+    root: str,
+    checkpoint: str,
+    engaged: Sequence[str] = config.ENGAGEMENT_EVENTS,
+    known: Sequence[str] = config.KNOWN_EVENTS,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Upsert each engaged user's last active date into ``user_last_activity``.
 
@@ -230,7 +267,7 @@ def start_user_last_activity(
         upsert_keyed(batch.sparkSession, batch, epoch, root, "user_last_activity", ["user_id"])
 
     writer = last.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _start(writer, trigger).start()
+    return _start(raw, writer, trigger, state_partitions)
 
 
 def start_event_counts_watermarked(
@@ -241,6 +278,7 @@ def start_event_counts_watermarked(
     delay: str = "2 hours",
     known: Sequence[str] = config.KNOWN_EVENTS,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Hourly counts per event name, each hour closed ``delay`` after the newest event time seen.
 
@@ -263,12 +301,17 @@ def start_event_counts_watermarked(
         )
     )
     writer = counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _start(writer, trigger).start(sink)
+    return _start(raw, writer, trigger, state_partitions, sink)
 
 
 def start_sessions(
-    raw: DataFrame, root: str, checkpoint: str, gap_minutes: int = config.SESSION_GAP_MINUTES, known: Sequence[str] = config.KNOWN_EVENTS,
-    trigger: dict | None = None
+    raw: DataFrame,
+    root: str,
+    checkpoint: str,
+    gap_minutes: int = config.SESSION_GAP_MINUTES,
+    known: Sequence[str] = config.KNOWN_EVENTS,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Gap-based user sessions kept current as rows arrive, however late.
 
@@ -291,7 +334,7 @@ def start_sessions(
             _write_epoch(spark, batch, root, "sessions", epoch)
 
     writer = sessions.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _start(writer, trigger).start()
+    return _start(raw, writer, trigger, state_partitions)
 
 
 def number_sessions(sessions: DataFrame) -> DataFrame:
