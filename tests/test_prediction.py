@@ -104,3 +104,34 @@ def test_propensity_scores_without_later_signups_fall_back_to_first_hour_progres
     log = spark.createDataFrame([(t(2024, 3, 10),)], "received_at timestamp_ntz")
     got = {r.user_id: r.subscribe_score for r in ops.subscribe_propensity_scores(fact, funnel.first_step_times(fact), log).collect()}
     assert got == {10: 0.5, 11: 0.0}
+
+
+def _spark_dayofweek(d: dt.date) -> int:
+    return (d.weekday() + 1) % 7 + 1  # 1 = Sunday ... 7 = Saturday
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_forecast_equals_least_squares_on_the_same_series(spark, request, which):
+    import numpy as np
+
+    root = request.getfixturevalue(which)
+    last = pd.Timestamp(duck(root, "SELECT CAST(max(received_at) AS DATE) AS d FROM event_log")["d"][0]).date()
+    sql = f"""
+    WITH c AS ({CLEAN_EVENTS_SQL})
+    SELECT CAST(event_ts_utc AS DATE) AS d, count(DISTINCT user_id) AS dau FROM c
+    WHERE {ENGAGED} GROUP BY 1
+    """
+    counts = {pd.Timestamp(r.d).date(): int(r.dau) for r in duck(root, sql).itertuples()}
+    days = [last - dt.timedelta(days=k) for k in range(55, -1, -1)]
+
+    def row(d):
+        t = float((d - last).days)
+        return [1.0, t] + [1.0 if _spark_dayofweek(d) == k else 0.0 for k in range(2, 8)]
+
+    x = np.array([row(d) for d in days])
+    y = np.log1p(np.array([counts.get(d, 0) for d in days], dtype=float))
+    beta = np.linalg.lstsq(x, y, rcond=None)[0]
+    future = [last + dt.timedelta(days=k) for k in range(1, 29)]
+    expected = np.maximum(np.expm1(np.array([row(d) for d in future]) @ beta), 0.0)
+    got = prediction.active_users_forecast(spark, root).toPandas().sort_values("days_ahead")
+    assert np.allclose(got["dau_forecast"].to_numpy(), expected, rtol=1e-6, atol=1e-6)
