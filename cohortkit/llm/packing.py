@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import string
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,34 +45,33 @@ class WordEncoder:
         self.place: dict[bytes, int] = {}
         self.begin, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def _learn(self, new: list[bytes]) -> None:
+    def _keep(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words)), strict=True))
+        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(sizes, dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _learn(self, new: Iterable[bytes]) -> None:
         """Encode new words: plain ones, alone or before one sign, together, and any other by itself."""
-        plain: dict[int, list[tuple[int, str]]] = {1: [], 2: []}
-        found: list[np.ndarray | None] = [None] * len(new)
-        rest = []
-        for i, raw in enumerate(new):
+        groups: dict[int, list[bytes]] = {1: [], 2: [], 0: []}
+        for raw in new:
             word = raw.decode()
-            if word.isalpha():
-                plain[1].append((i, word))
-            elif word[:-1].isalpha() and word[-1] in string.punctuation:
-                plain[2].append((i, word))
-            else:
-                rest.append((i, word))
-        for parts, group in plain.items():
+            groups[1 if word.isalpha() else 2 if word[-1] in string.punctuation and word[:-1].isalpha() else 0].append(raw)
+        rest = groups.pop(0)
+        for parts, group in groups.items():
+            known, sizes = [], []
             for k in range(0, len(group), 1000):
                 run = group[k : k + 1000]
-                ids = np.array(self.tokenizer.encode(" ".join(w for _, w in run), add_special_tokens=False).ids, np.uint32)
+                ids = np.array(self.tokenizer.encode(b" ".join(run).decode(), add_special_tokens=False).ids, np.uint32)
                 ends = np.flatnonzero(self.closes[ids])[parts - 1 :: parts] + 1
-                if len(ends) != len(run):
+                if len(ends) == len(run):
+                    known.append((run, ids))
+                    sizes.append(np.diff(ends, prepend=0))
+                else:
                     rest += run
-                    continue
-                for (i, _), got in zip(run, np.split(ids, ends[:-1]), strict=True):
-                    found[i] = got
-        for (i, _), got in zip(rest, self.tokenizer.encode_batch([w for _, w in rest], add_special_tokens=False), strict=True):
-            found[i] = np.array(got.ids, np.uint32)
-        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
-        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum([len(x) for x in found])])
-        self.ids = np.concatenate([self.ids, *found])
+            if known:
+                self._keep([w for run, _ in known for w in run], np.concatenate([ids for _, ids in known]), np.concatenate(sizes))
+        single = [x.ids for x in self.tokenizer.encode_batch([w.decode() for w in rest], add_special_tokens=False)]
+        self._keep(rest, np.fromiter(chain.from_iterable(single), np.uint32), np.fromiter(map(len, single), np.int64))
 
     def encode(self, texts: list[bytes], end: int) -> list[np.ndarray]:
         """The ids of each text, and ``end`` behind them."""
@@ -81,9 +81,8 @@ class WordEncoder:
         words = [[] if i in whole else t.lower().split() for i, t in enumerate(texts)]
         new = set().union(*words).difference(self.place)
         if new:
-            self._learn(sorted(new))
-        place = self.place
-        at = np.fromiter((place[w] for text in words for w in text), np.int64, sum(map(len, words)))
+            self._learn(new)
+        at = np.fromiter(map(self.place.__getitem__, chain.from_iterable(words)), np.int64, sum(map(len, words)))
         size = self.begin[at + 1] - self.begin[at]
         last = np.cumsum(size)
         ids = self.ids[np.arange(last[-1] if len(last) else 0) + np.repeat(self.begin[at] - (last - size), size)]
