@@ -53,7 +53,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     """
     spark = docs.sparkSession
     entries = [(i, text, label, exact) for i, (text, label, exact) in enumerate([(*x, True) for x in phrases.items()] + [(*x, False) for x in notices.items()])]
-    known = spark.createDataFrame(entries, "notice int, text string, label string, exact boolean").withColumn("words", _words("text"))
+    # As literals, whose size Spark knows: it then joins them without moving the documents' pairs.
+    rows = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(("notice", "text", "label", "exact"), e, strict=True)]) for e in entries])
+    known = spark.range(1).select(F.inline(rows)).withColumn("words", _words("text"))
     known = known.select("notice", "label", "exact", (F.size("words") - 1).alias("pairs"), F.posexplode(_pairs("words")).alias("at", "pair")).withColumn("hash", F.xxhash64("pair.a", "pair.b"))
 
     keys = ["doc_id", F.xxhash64("text").alias("copy")]
