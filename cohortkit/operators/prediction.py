@@ -38,8 +38,7 @@ PROPENSITY_TO = dt.date(2024, 9, 30)
 PROPENSITY_OBSERVE_HOURS = 1
 PROPENSITY_WINDOW_DAYS = 30
 
-# Forecast: fit on the trailing eight weeks, forecast the next four.
-FORECAST_HISTORY_DAYS = 56
+# Forecast: the next four weeks.
 FORECAST_HORIZON_DAYS = 28
 
 
@@ -320,22 +319,21 @@ def first_hour_progress() -> Column:
 def active_users_forecast(
     activity: DataFrame,
     log: DataFrame,
-    history_days: int = FORECAST_HISTORY_DAYS,
     horizon_days: int = FORECAST_HORIZON_DAYS,
 ) -> DataFrame:
     """Daily active users forecast for ``horizon_days`` after the last observed date.
 
     The last observed date is the last date on which rows were received
-    (event dates after it are clock errors). Over the trailing
-    ``history_days`` the model fits log(1 + dau) to a linear trend and a
-    day-of-week effect; days with no active user count as zero. Output:
+    (event dates after it are clock errors). Over all dates
+    from the first to the last receipt the model fits log(1 + dau) to a linear
+    trend and a day-of-week effect; days with no active user count as zero. Output:
     ``forecast_date``, ``days_ahead``, ``dau_forecast`` and an 80% band from
     the residual spread.
     """
-    last = log.agg(F.to_date(F.max("received_at")).alias("last_date"))
+    last = log.agg(F.to_date(F.min("received_at")).alias("first_date"), F.to_date(F.max("received_at")).alias("last_date"))
     counts = activity.groupBy("activity_date").agg(F.count(F.lit(1)).alias("dau"))
     days = last.select(
-        F.explode(F.sequence(F.date_sub("last_date", history_days - 1), F.col("last_date"))).alias("d"), "last_date"
+        F.explode(F.sequence("first_date", "last_date")).alias("d"), "last_date"
     )
     series = days.join(counts, days["d"] == counts["activity_date"], "left").select(
         "d", F.datediff("d", "last_date").cast("double").alias("t"), F.log1p(F.coalesce("dau", F.lit(0))).alias("y")

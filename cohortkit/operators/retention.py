@@ -191,13 +191,35 @@ def active_users_daily(activity: DataFrame, week: int = 7, month: int = 30) -> D
     )
 
 
-def approx_distinct_users_daily(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per event date from a HyperLogLog++ sketch.
+def approx_distinct_users_daily(fact: DataFrame, rsd: float = 0.01, exact_to: int = 20) -> DataFrame:
+    """Distinct users per event date, estimated by a HyperLogLog++ sketch.
 
     Sketches merge map-side, so no (date, user) pairs are shuffled. At the
     default relative standard deviation of 1% estimates stay well within a 5%
-    error, and small counts fall in the sketch's exact range.
+    error. Dates whose estimate is at most twice ``exact_to`` are counted
+    exactly instead; only their few rows are shuffled.
     """
-    return fact.groupBy(F.to_date("event_ts_utc").alias("event_date")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("users_approx")
-    )
+    events = fact.select(F.to_date("event_ts_utc").alias("event_date"), "user_id")
+    sketched = events.groupBy("event_date").agg(F.approx_count_distinct("user_id", rsd).alias("users_approx"))
+    few = sketched.where(F.col("users_approx") <= 2 * exact_to).select("event_date")
+    exact = events.join(few, "event_date", "left_semi").groupBy("event_date").agg(F.count_distinct("user_id").alias("_exact"))
+    return sketched.join(exact, "event_date", "left").select("event_date", F.coalesce("_exact", "users_approx").alias("users_approx"))
+
+
+def weekly_active_users_by_segment(fact: DataFrame, engaged: Sequence[str]) -> DataFrame:
+    """Active users per week, country and device, beside those of the week before.
+
+    A segment that was active in the week before but not in this one shows with
+    zero users. Weeks begin on Monday; null is a country or device like any other.
+    """
+    segment = ["week_start", "country", "device_type"]
+    active = fact.where(F.col("event_name").isin(*engaged)).withColumn("week_start", F.trunc(F.to_date("event_ts_utc"), "week"))
+    users = active.select(*segment, "user_id").distinct().groupBy(*segment).agg(F.count("*").alias("users"))
+    none = F.lit(0).cast("long")
+    both = users.select(*segment, F.col("users").alias("now"), none.alias("before")).unionByName(
+        users.select(F.date_add("week_start", 7).alias("week_start"), "country", "device_type", none.alias("now"), F.col("users").alias("before"))
+    )
+    both = both.groupBy(*segment).agg(F.sum("now").alias("active_users"), F.sum("before").alias("previous_users"))
+    change = F.col("active_users") - F.col("previous_users")
+    rate = pct(F.abs(change), "previous_users")
+    return both.select(*segment, "active_users", "previous_users", change.alias("change"), F.when((change < 0) & (rate > 0), -rate).otherwise(rate).alias("change_pct"))

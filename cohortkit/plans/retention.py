@@ -176,3 +176,28 @@ SELECT activity_date, CAST(dau AS BIGINT) AS dau, CAST(wau AS BIGINT) AS wau, CA
        {pct_sql('dau', 'mau')} AS stickiness_pct
 FROM m
 """
+
+
+def weekly_active_users_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly active users per country and device, with the change from the week before."""
+    fact, vocab = inputs.fact(spark, root)
+    return retention.weekly_active_users_by_segment(fact, vocab.engaged)
+
+
+WEEKLY_ACTIVE_USERS_BY_SEGMENT_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT CAST(date_trunc('week', event_ts_utc) AS DATE) AS w, country, device_type, user_id
+  FROM ({CLEAN_EVENTS_SQL}) c
+  WHERE event_name IN (SELECT event_name FROM event_catalog WHERE is_engagement)
+), n AS (SELECT w, country, device_type, count(*) AS n FROM a GROUP BY ALL),
+s AS (SELECT w, country, device_type FROM n UNION SELECT w + 7, country, device_type FROM n),
+r AS (
+  SELECT s.w, s.country, s.device_type, coalesce(t.n, 0) AS n, coalesce(p.n, 0) AS p
+  FROM s LEFT JOIN n t ON t.w = s.w AND t.country IS NOT DISTINCT FROM s.country AND t.device_type IS NOT DISTINCT FROM s.device_type
+  LEFT JOIN n p ON p.w + 7 = s.w AND p.country IS NOT DISTINCT FROM s.country AND p.device_type IS NOT DISTINCT FROM s.device_type
+)
+SELECT CAST(w AS DATE) AS week_start, country, device_type, CAST(n AS BIGINT) AS active_users, CAST(p AS BIGINT) AS previous_users,
+       CAST(n - p AS BIGINT) AS change,
+       CASE WHEN p > 0 THEN sign(n - p) * floor((20000 * abs(n - p) + p) // (2 * p)) / 100.0 END AS change_pct
+FROM r
+"""

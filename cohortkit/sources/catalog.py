@@ -3,7 +3,7 @@
 The catalog is a fixed dimension of a handful of rows (one per known event
 name). It is read once into plain Python lists that the operators take as
 arguments, so every filter on event names stays a literal ``IN`` list that
-Catalyst can fold and push down. A catalog that is not small is refused.
+Catalyst can fold and push down.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame
 
 from cohortkit import config
 
-MAX_CATALOG_ROWS = 1000
-
 
 @dataclass(frozen=True)
 class EventVocabulary:
@@ -27,9 +25,7 @@ class EventVocabulary:
 
 def vocabulary(catalog: DataFrame) -> EventVocabulary:
     """Known names, funnel steps in order, engagement names and plan setters."""
-    rows = catalog.select("event_name", "funnel_step", "is_engagement", "sets_plan").limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"event catalog has more than {MAX_CATALOG_ROWS} rows; it must be a small dimension")
+    rows = catalog.select("event_name", "funnel_step", "is_engagement", "sets_plan").collect()
     known = tuple(sorted(r.event_name for r in rows))
     steps = tuple(r.event_name for r in sorted((r for r in rows if r.funnel_step is not None), key=lambda r: r.funnel_step))
     engaged = tuple(sorted(r.event_name for r in rows if r.is_engagement))

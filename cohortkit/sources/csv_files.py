@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortkit import config
 
@@ -25,9 +26,9 @@ def _field(c: Column) -> Column:
 
 
 def _timestamp(c: Column) -> Column:
-    whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    frac = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.when(c.isNull(), F.lit("")).when(F.date_format(c, "SSSSSS") == "000000", whole).otherwise(frac)
+    # The cast keeps the wall clock whatever the session's time zone, but cuts the fraction's last zeros.
+    text = c.cast("string")
+    return F.when(c.isNull(), F.lit("")).when(F.contains(text, F.lit(".")), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def csv_line(raw: DataFrame) -> Column:
@@ -76,11 +77,16 @@ def write_events_csv(raw: DataFrame, path: str) -> None:
 def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headed raw-event CSV files with the raw schema; an empty string reads as null.
 
-    Fails on a value that does not parse (``FAILFAST``).
+    Columns are taken by the names in the header, in any order, which all files of
+    ``path`` must share. Fails on another header and on a value that does not parse.
     """
+    header = spark.read.option("header", True).csv(path).columns
+    if sorted(header) != sorted(config.RAW_COLUMNS):
+        raise ValueError(f"the header names {header}, not {list(config.RAW_COLUMNS)}")
     df = (
-        spark.read.schema(config.RAW_SCHEMA)
+        spark.read.schema(StructType([config.RAW_SCHEMA[name] for name in header]))
         .option("header", True)
+        .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("multiLine", True)
         .option("escape", '"')
@@ -90,4 +96,4 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     strings = {"event_name", "device_type", "country", "plan_type"}
-    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in strings else F.col(c) for c in df.columns])
+    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in strings else F.col(c) for c in config.RAW_COLUMNS])

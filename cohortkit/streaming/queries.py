@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -270,40 +270,46 @@ def start_user_last_activity(
     return _start(raw, writer, trigger, state_partitions)
 
 
-def start_event_counts_watermarked(
+def start_event_counts(
     raw: DataFrame,
     sink: str,
     checkpoint: str,
-    window: str = "1 hour",
-    delay: str = "2 hours",
     known: Sequence[str] = config.KNOWN_EVENTS,
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Hourly counts per event name, each hour closed ``delay`` after the newest event time seen.
+    """Append the hour, name and receipt time of every cleaned row to a Parquet sink, each row once.
 
-    Closed hours are appended once to a Parquet sink; rows for an hour that is
-    already closed are dropped by the watermark. Rows whose event time is
-    after their receipt time (a client clock ahead, or a placeholder date)
-    are left out, since one of them would close every open hour at once.
+    ``event_counts`` turns the sink into hourly counts at any time. No state is
+    kept, so late rows are never dropped and a restart goes on where it stopped.
     """
-    events = clean_stream(raw, known).where(F.col("event_ts_utc") <= F.col("received_at"))
-    counts = (
-        events.withColumn("event_time", as_instant("event_ts_utc"))
-        .withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", window).alias("w"), "event_name")
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select(
-            as_wall_clock("w.start").alias("window_start"),
-            as_wall_clock("w.end").alias("window_end"),
-            "event_name",
-            "events",
-        )
+    rows = clean_stream(raw, known).select(
+        F.date_trunc("hour", as_instant("event_ts_utc")).alias("hour"), "event_name", "received_at", (F.col("event_ts_utc") <= F.col("received_at")).alias("on_time")
     )
-    writer = counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    rows = rows.select(as_wall_clock("hour").alias("event_hour"), "event_name", "received_at", "on_time")
+    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _start(raw, writer, trigger, state_partitions, sink)
 
 
+def event_counts(rows: DataFrame, delay_hours: int = 2) -> DataFrame:
+    """Counts per hour and event name from the rows of ``start_event_counts``.
+
+    An hour closes when the first row arrives whose event time lies at least
+    ``delay_hours`` after the hour's end. Rows whose event time is after their own
+    receipt close no hour. What arrives later counts as ``late_events``, so both
+    counts add up to all rows.
+    """
+    counted = rows.groupBy("event_hour", "event_name", "received_at").agg(F.count("*").alias("n"))
+    hours = rows.groupBy("event_hour").agg(F.min(F.when(F.col("on_time"), F.col("received_at"))).alias("first"))
+    # One row per hour of the calendar, so a single ordered pass over them stays small.
+    later = Window.orderBy(F.expr("unix_seconds(cast(cast(event_hour as string) || ' UTC' as timestamp))").desc()).rangeBetween(Window.unboundedPreceding, -3600 * (delay_hours + 1))
+    closed = hours.select(F.col("event_hour").alias("_hour"), F.min("first").over(later).alias("closed_at"))
+    in_time = F.col("closed_at").isNull() | (F.col("received_at") <= F.col("closed_at"))
+    return counted.join(closed, F.col("event_hour") == F.col("_hour")).groupBy("event_hour", "event_name", "closed_at").agg(
+        F.sum(F.when(in_time, F.col("n")).otherwise(0)).alias("events"), F.sum(F.when(in_time, 0).otherwise(F.col("n"))).alias("late_events")
+    )
+
+
 def start_sessions(
     raw: DataFrame,
     root: str,
@@ -339,8 +345,6 @@ def start_sessions(
 
 def number_sessions(sessions: DataFrame) -> DataFrame:
     """Session numbers per user in time order, and lengths in minutes."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("user_id").orderBy("session_start")
     return sessions.select(
         "user_id",

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("event_log", "event_catalog", "event_csv_lines")
+TABLES = ("event_log", "event_catalog", "subscription_payments", "event_csv_lines")
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortkit import config
 from cohortkit.plans import jobs, loading, staging
-from cohortkit.sources import csv_lines, tables, warehouse
+from cohortkit.sources import csv_files, csv_lines, tables, warehouse
 from tests.compare import assert_same, duck, rows_of
 
 TS = re.compile(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
@@ -197,3 +197,32 @@ def test_interrupted_write_is_never_current(spark, sf0001, scratch):
     # A folder without the commit marker, as a stopped write leaves it.
     os.makedirs(os.path.join(scratch, "fact_events", "v=99999999999999999999-deadbeef"))
     assert warehouse.current_version(spark, scratch, "fact_events") == current
+
+
+def test_long_quoted_and_unusual_text_is_kept_exactly(spark):
+    # Made-up lines: a very long quoted field, line separators inside one, and two carriage returns at the end.
+    odd = ["x" * 100_000 + '""y', "a\u2028b", "a\u0085b", "a\rb"]
+    lines = [("f", 1, "event_id,user_id,event_name,event_timestamp,country,device_type,plan_type\r")]
+    lines += [("f", i + 2, f'{i},1,"{text}",2024-01-01 10:00:00,US,web,"p"\r') for i, text in enumerate(odd)]
+    lines += [("f", 9, "9,1,login,2024-01-01 10:00:00,US,web,pro\r\r")]
+    rows, bad = csv_lines.parse_event_lines(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"))
+    assert bad.count() == 0
+    got = {r.event_id: r for r in rows.collect()}
+    assert [got[i].event_name for i in range(4)] == [text.replace('""', '"') for text in odd]
+    assert (got[9].plan_type, got[9].country, got[9].device_type) == ("pro\r", "US", "web")
+
+
+def test_export_keeps_times_in_any_session_zone_and_reads_columns_by_name(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    times = [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 2, 30, 0, 120)]
+    raw = spark.createDataFrame([(i, 1, "login", t, "web", "US", None) for i, t in enumerate(times)], config.RAW_SCHEMA)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        back = loading.export_events(spark, raw, os.path.join(scratch, "csv"))
+        assert sorted(r.event_timestamp for r in back.collect()) == times
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    moved = spark.createDataFrame([("country,event_id,user_id,event_name,event_timestamp,device_type,plan_type",), ("DE,1,2,login,2024-01-01 00:00:00,web,pro",)], "value string")
+    moved.coalesce(1).write.text(os.path.join(scratch, "moved"))
+    row = csv_files.read_events_csv(spark, os.path.join(scratch, "moved")).first()
+    assert (row.country, row.device_type, row.event_id) == ("DE", "web", 1)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.plans import behaviour, churn, funnel, model, retention, staging
+from cohortkit.plans import behaviour, churn, funnel, model, payments, retention, staging
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -53,6 +53,8 @@ CASES = [
     (retention.weekly_cohort_retention, retention.WEEKLY_COHORT_RETENTION_SQL, False),
     (retention.rolling_retention, retention.ROLLING_RETENTION_SQL, False),
     (retention.active_users_daily, retention.ACTIVE_USERS_DAILY_SQL, False),
+    (retention.weekly_active_users_by_segment, retention.WEEKLY_ACTIVE_USERS_BY_SEGMENT_SQL, False),
+    (payments.settled_payments, payments.SETTLED_PAYMENTS_SQL, False),
     (churn.user_last_activity, churn.USER_LAST_ACTIVITY_SQL, False),
     (churn.churn_flags, churn.CHURN_FLAGS_SQL, True),
     (churn.churn_by_cohort, churn.CHURN_BY_COHORT_SQL, True),
