@@ -38,7 +38,8 @@ PROPENSITY_TO = dt.date(2024, 9, 30)
 PROPENSITY_OBSERVE_HOURS = 1
 PROPENSITY_WINDOW_DAYS = 30
 
-# Forecast: the next four weeks.
+# Forecast: the next four weeks; a date counts half as much as one four weeks later.
+FORECAST_HALF_LIFE_DAYS = 28
 FORECAST_HORIZON_DAYS = 28
 
 
@@ -326,7 +327,8 @@ def active_users_forecast(
     The last observed date is the last date on which rows were received
     (event dates after it are clock errors). Over all dates
     from the first to the last receipt the model fits log(1 + dau) to a linear
-    trend and a day-of-week effect; days with no active user count as zero. Output:
+    trend and a day-of-week effect, recent dates weighing more; days with no
+    active user count as zero. Output:
     ``forecast_date``, ``days_ahead``, ``dau_forecast`` and an 80% band from
     the residual spread.
     """
@@ -340,9 +342,10 @@ def active_users_forecast(
     )
     dow = [(F.dayofweek("d") == k).cast("double").alias(f"dow_{k}") for k in range(2, 8)]
     feature_cols = ["t"] + [f"dow_{k}" for k in range(2, 8)]
-    train = series.select("d", "t", "y", *dow)
+    weight = F.pow(F.lit(2.0), F.col("t") / F.lit(float(FORECAST_HALF_LIFE_DAYS))).alias("weight")
+    train = series.select("d", "t", "y", weight, *dow)
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="_features")
-    model = LinearRegression(featuresCol="_features", labelCol="y", regParam=0.0, solver="normal").fit(assembler.transform(train))
+    model = LinearRegression(featuresCol="_features", labelCol="y", weightCol="weight", regParam=0.0, solver="normal").fit(assembler.transform(train))
     spread = model.summary.rootMeanSquaredError
     future = last.select(
         F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))).alias("d"), "last_date"

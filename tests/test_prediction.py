@@ -115,14 +115,14 @@ def test_forecast_equals_least_squares_on_the_same_series(spark, request, which)
     import numpy as np
 
     root = request.getfixturevalue(which)
-    last = pd.Timestamp(duck(root, "SELECT CAST(max(received_at) AS DATE) AS d FROM event_log")["d"][0]).date()
+    first, last = (pd.Timestamp(duck(root, f"SELECT CAST({f}(received_at) AS DATE) AS d FROM event_log")["d"][0]).date() for f in ("min", "max"))
     sql = f"""
     WITH c AS ({CLEAN_EVENTS_SQL})
     SELECT CAST(event_ts_utc AS DATE) AS d, count(DISTINCT user_id) AS dau FROM c
     WHERE {ENGAGED} GROUP BY 1
     """
     counts = {pd.Timestamp(r.d).date(): int(r.dau) for r in duck(root, sql).itertuples()}
-    days = [last - dt.timedelta(days=k) for k in range(55, -1, -1)]
+    days = [last - dt.timedelta(days=k) for k in range((last - first).days, -1, -1)]
 
     def row(d):
         t = float((d - last).days)
@@ -130,7 +130,8 @@ def test_forecast_equals_least_squares_on_the_same_series(spark, request, which)
 
     x = np.array([row(d) for d in days])
     y = np.log1p(np.array([counts.get(d, 0) for d in days], dtype=float))
-    beta = np.linalg.lstsq(x, y, rcond=None)[0]
+    root_weight = np.sqrt(2.0 ** (x[:, 1] / 28))
+    beta = np.linalg.lstsq(x * root_weight[:, None], y * root_weight, rcond=None)[0]
     future = [last + dt.timedelta(days=k) for k in range(1, 29)]
     expected = np.maximum(np.expm1(np.array([row(d) for d in future]) @ beta), 0.0)
     got = prediction.active_users_forecast(spark, root).toPandas().sort_values("days_ahead")
