@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit import config
 from cohortkit.functions import micros_between, pct
 from cohortkit.functions.metrics import MICROS_PER_DAY
+from cohortkit.operators.ordered import hour_chunk
 
 AS_OF = config.CHURN_AS_OF
 IDLE = config.CHURN_IDLE_DAYS
@@ -158,16 +159,25 @@ def cancellation_by_cohort(fact: DataFrame) -> DataFrame:
 
 
 def subscription_spans(fact: DataFrame) -> DataFrame:
-    """Per subscriber: first subscribe, first cancel at or after it, and days between."""
-    subs = fact.where(F.col("event_name") == "subscribe").groupBy("user_id").agg(F.min("event_ts_utc").alias("subscribe_time"))
-    cancels = fact.where(F.col("event_name") == "cancel").select("user_id", F.col("event_ts_utc").alias("_cancel"))
-    firsts = (
-        cancels.join(subs, "user_id")
-        .where(F.col("_cancel") >= F.col("subscribe_time"))
-        .groupBy("user_id")
-        .agg(F.min("_cancel").alias("cancel_time"))
+    """Per subscriber: first subscribe, first cancel at or after it, and days between.
+
+    Rows are summarised per user-hour. In the hour of the first subscribe only
+    cancels at or after it count; in later hours every cancel does.
+    """
+    when = lambda name: F.when(F.col("event_name") == name, F.col("event_ts_utc"))
+    hour = Window.partitionBy("user_id", "_hour")
+    rows = fact.where(F.col("event_name").isin("subscribe", "cancel")).select(
+        "user_id", hour_chunk("event_ts_utc").alias("_hour"), when("subscribe").alias("_sub"), when("cancel").alias("_cancel")
+    )
+    hours = rows.withColumn("_hour_sub", F.min("_sub").over(hour)).groupBy("user_id", "_hour").agg(
+        F.min("_sub").alias("_sub"),
+        F.min("_cancel").alias("_any"),
+        F.min(F.when(F.col("_cancel") >= F.col("_hour_sub"), F.col("_cancel"))).alias("_after"),
     )
-    return subs.join(firsts, "user_id", "left").select(
+    hours = hours.withColumn("subscribe_time", F.min("_sub").over(Window.partitionBy("user_id"))).where("subscribe_time is not null")
+    first = hour_chunk("subscribe_time")
+    cancel = F.when(F.col("_hour") > first, F.col("_any")).when(F.col("_hour") == first, F.col("_after"))
+    return hours.groupBy("user_id", "subscribe_time").agg(F.min(cancel).alias("cancel_time")).select(
         "user_id",
         "subscribe_time",
         "cancel_time",

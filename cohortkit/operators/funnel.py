@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cohortkit import config
 from cohortkit.functions import hours_between, micros_between, pct, round_hours_from_double_micros
 from cohortkit.functions.metrics import MICROS_PER_HOUR
+from cohortkit.operators.ordered import hour_chunk
 from cohortkit.operators.ranks import twice_medians
 
 STEPS = config.FUNNEL_STEPS
@@ -230,27 +231,33 @@ def signup_to_subscribe(fst: DataFrame) -> DataFrame:
 def ordered_funnel(fact: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
     """Strict funnel: users who did the steps in order, each at or after the previous.
 
-    ``t1`` is the first time of step 1; ``tk`` is the first time of step k at
-    or after ``t(k-1)``. Each step is one join of that step's rows to the
-    users still in the funnel, then a per-user minimum.
+    Each user-hour is reduced to its moves: how many steps are done after it by a
+    user who enters it with 0, 1, 2, ... done. A user's hours are then chained in
+    time order, so no task holds more of a very active user's rows than an hour.
     """
-    step_counts = []
-    reached = fact.where(F.col("event_name") == steps[0]).groupBy("user_id").agg(F.min("event_ts_utc").alias("_t"))
-    step_counts.append(reached.agg(F.count(F.lit(1)).alias("users")).select(F.lit(1).alias("step_number"), F.lit(steps[0]).alias("event_name"), "users"))
-    for k, step in enumerate(steps[1:], start=2):
-        rows = fact.where(F.col("event_name") == step).select("user_id", F.col("event_ts_utc").alias("_ts"))
-        reached = (
-            rows.join(reached, "user_id")
-            .where(F.col("_ts") >= F.col("_t"))
-            .groupBy("user_id")
-            .agg(F.min("_ts").alias("_t"))
-        )
-        step_counts.append(
-            reached.agg(F.count(F.lit(1)).alias("users")).select(F.lit(k).alias("step_number"), F.lit(step).alias("event_name"), "users")
+    step = (F.array_position(F.array(*map(F.lit, steps)), F.col("event_name")) - 1).cast("int")
+    rows = fact.where(F.col("event_name").isin(list(steps))).select(
+        "user_id", hour_chunk("event_ts_utc").alias("_hour"), F.struct("event_ts_utc", step.alias("step")).alias("_did")
+    )
+    # Sorted by time, then step: steps done at the same time count in the funnel's order.
+    hours = rows.groupBy("user_id", "_hour").agg(F.array_sort(F.collect_set("_did")).alias("_did"))
+    moves = F.array(
+        *[F.aggregate("_did", F.lit(k), lambda done, did: done + (did.step == done).cast("int")) for k in range(len(steps) + 1)]
+    )
+    users = hours.select("user_id", F.struct("_hour", moves.alias("moves")).alias("_moved")).groupBy("user_id").agg(
+        F.aggregate(F.array_sort(F.collect_list("_moved")), F.lit(0), lambda done, hour: F.get(hour.moves, done)).alias("_done")
+    )
+    counts = users.agg(*[F.count_if(F.col("_done") >= k).alias(f"_{k}") for k in range(1, len(steps) + 1)])
+    out = counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(k).alias("step_number"), F.lit(s).alias("event_name"), F.col(f"_{k}").alias("users"))
+                    for k, s in enumerate(steps, start=1)
+                ]
+            )
         )
-    out = step_counts[0]
-    for r in step_counts[1:]:
-        out = out.unionByName(r)
+    )
     # Five rows: the running comparisons need no partitioning.
     w = Window.partitionBy(F.lit(0)).orderBy("step_number")
     return out.select(

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortkit import config
 from cohortkit.functions import MICROS_PER_HOUR, micros_between
+from cohortkit.operators.ordered import hour_chunk
 
 # Churn risk: score on 2024-10-01 whether an engaged user stays idle for the
 # following two months (61 days, October and November).
@@ -47,11 +48,24 @@ def _day(d: dt.date) -> Column:
     return F.lit(d).cast("date")
 
 
-def _fit_classifier(train: DataFrame, features: Sequence[str], label: str) -> Pipeline:
+def _fit_classifier(train: DataFrame, features: Sequence[str], label: str) -> PipelineModel | None:
+    """A fitted model, or None if ``train`` does not hold both labels.
+
+    The training rows are kept while they are counted and fitted, so the log is read for them once.
+    """
+    train = train.select(*features, label).persist()
+    try:
+        labels = train.agg(F.min(label).alias("low"), F.max(label).alias("high")).first()
+        return None if labels["low"] == labels["high"] else _classifier(features, label).fit(train)
+    finally:
+        train.unpersist()
+
+
+def _classifier(features: Sequence[str], label: str) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(features), outputCol="_raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="_raw_features", outputCol="_features", withMean=True, withStd=True)
     model = LogisticRegression(featuresCol="_features", labelCol=label, maxIter=100, regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[assembler, scaler, model]).fit(train)
+    return Pipeline(stages=[assembler, scaler, model])
 
 
 def _positive_probability() -> Column:
@@ -162,13 +176,11 @@ def churn_risk_scores(
         .select("*", F.when(F.col("returned").isNull(), 1.0).otherwise(0.0).alias("label"))
     )
     features = churn_features(fact, score_date, engaged)
-    # Two numbers: how many training users went idle and how many came back.
-    classes = train.agg(F.count_if(F.col("label") == 1.0).alias("idle"), F.count_if(F.col("label") == 0.0).alias("back")).first()
-    if not classes or min(classes["idle"], classes["back"]) == 0:
+    model = _fit_classifier(train, CHURN_FEATURES, "label")
+    if model is None:
         # Nothing to learn from: rank by idle time, capped at the horizon.
         idle = F.least(F.col("days_since_last_engaged") / F.lit(float(horizon_days)), F.lit(1.0))
         return features.select("user_id", idle.alias("churn_score"))
-    model = _fit_classifier(train, CHURN_FEATURES, "label")
     scored = model.transform(features)
     return scored.select("user_id", _positive_probability().alias("churn_score"))
 
@@ -196,26 +208,25 @@ PROPENSITY_FEATURES = (
 def first_hour_features(
     fact: DataFrame, signups: DataFrame, observe_hours: int = PROPENSITY_OBSERVE_HOURS
 ) -> DataFrame:
-    """Per signed-up user, features of their rows at or before ``signup_time + observe_hours``.
+    """Per signed-up user, features of their rows from ``signup_time`` to ``signup_time + observe_hours``.
 
     ``signups`` holds ``user_id``, ``signup_time`` and ``landing_time``. The
-    join is on user id; the rows kept per user are those of the user's first
-    hour, and the aggregation combines partially before its shuffle.
+    join is on user and hour, so a very active user's other rows stay where
+    they are.
     """
     limit = F.col("signup_time") + F.make_dt_interval(F.lit(0), F.lit(observe_hours))
-    rows = fact.select("user_id", "event_name", "event_ts_utc", "device_type").join(signups, "user_id").where(
-        F.col("event_ts_utc") <= limit
-    )
-    after = F.col("event_ts_utc") >= F.col("signup_time")
+    observed = signups.select("user_id", "signup_time", "landing_time", F.explode(F.sequence(hour_chunk("signup_time"), hour_chunk(limit))).alias("_hour"))
+    rows = fact.select("user_id", "event_name", "event_ts_utc", "device_type", hour_chunk("event_ts_utc").alias("_hour"))
+    rows = rows.join(observed, ["user_id", "_hour"]).where(F.col("event_ts_utc").between(F.col("signup_time"), limit))
     minutes_after = micros_between("signup_time", "event_ts_utc") / F.lit(60_000_000.0)
     agg = rows.groupBy("user_id", "signup_time", "landing_time").agg(
-        F.sum(after.cast("int")).alias("events_first_hour"),
-        F.max((after & (F.col("event_name") == "verify_email")).cast("int")).alias("verified_first_hour"),
-        F.max((after & (F.col("event_name") == "start_trial")).cast("int")).alias("trial_first_hour"),
-        F.sum((after & (F.col("event_name") == "feature_use")).cast("int")).alias("feature_uses_first_hour"),
-        F.sum((after & (F.col("event_name") == "login")).cast("int")).alias("logins_first_hour"),
-        F.min(F.when(after & (F.col("event_name") == "verify_email"), minutes_after)).alias("minutes_to_verify"),
-        F.min(F.when(after & (F.col("event_name") == "start_trial"), minutes_after)).alias("minutes_to_trial"),
+        F.count(F.lit(1)).alias("events_first_hour"),
+        F.max((F.col("event_name") == "verify_email").cast("int")).alias("verified_first_hour"),
+        F.max((F.col("event_name") == "start_trial").cast("int")).alias("trial_first_hour"),
+        F.sum((F.col("event_name") == "feature_use").cast("int")).alias("feature_uses_first_hour"),
+        F.sum((F.col("event_name") == "login").cast("int")).alias("logins_first_hour"),
+        F.min(F.when(F.col("event_name") == "verify_email", minutes_after)).alias("minutes_to_verify"),
+        F.min(F.when(F.col("event_name") == "start_trial", minutes_after)).alias("minutes_to_trial"),
         F.max_by("device_type", "event_ts_utc").alias("device"),
     )
     landed = F.col("landing_time").isNotNull() & (F.col("landing_time") <= F.col("signup_time"))
@@ -241,19 +252,10 @@ def first_hour_features(
     ).fillna(0.0, subset=list(PROPENSITY_FEATURES))
 
 
-def _subscribed_within(fact: DataFrame, signups: DataFrame, observe_hours: int, window_days: int) -> DataFrame:
-    """Signed-up users with a subscribe after the observed hour and within ``window_days``: ``label`` = 1."""
-    start = F.col("signup_time") + F.make_dt_interval(F.lit(0), F.lit(observe_hours))
+def _subscribed_within(signups: DataFrame, window_days: int) -> DataFrame:
+    """``label`` = 1 for signups whose first subscribe, which lies after the observed hours, is within ``window_days``."""
     end = F.col("signup_time") + F.make_dt_interval(F.lit(window_days))
-    return (
-        fact.where(F.col("event_name") == "subscribe")
-        .select("user_id", "event_ts_utc")
-        .join(signups.select("user_id", "signup_time"), "user_id")
-        .where((F.col("event_ts_utc") > start) & (F.col("event_ts_utc") <= end))
-        .select("user_id")
-        .distinct()
-        .withColumn("label", F.lit(1.0))
-    )
+    return signups.select("user_id", F.when(F.col("subscribe_time") <= end, 1.0).otherwise(0.0).alias("label"))
 
 
 def propensity_signups(
@@ -267,7 +269,7 @@ def propensity_signups(
         & (d >= _day(first_from))
         & (d <= _day(first_to))
         & (F.col("subscribe_time").isNull() | (F.col("subscribe_time") > limit))
-    ).select("user_id", "signup_time", "landing_time")
+    ).select("user_id", "signup_time", "landing_time", "subscribe_time")
 
 
 def subscribe_propensity_scores(
@@ -292,15 +294,11 @@ def subscribe_propensity_scores(
     later = propensity_signups(fst, first_to + dt.timedelta(days=1), dt.date(9999, 12, 31), observe_hours).where(
         F.col("signup_time") + F.make_dt_interval(F.lit(window_days)) <= F.lit(last_received).cast("timestamp_ntz")
     )
-    train = first_hour_features(fact, later, observe_hours).join(
-        _subscribed_within(fact, later, observe_hours, window_days), "user_id", "left"
-    ).fillna({"label": 0.0})
+    train = first_hour_features(fact, later, observe_hours).join(_subscribed_within(later, window_days), "user_id")
     features = first_hour_features(fact, scored_users, observe_hours)
-    # Two numbers: how many training signups did and did not subscribe.
-    classes = train.agg(F.count_if(F.col("label") == 1.0).alias("yes"), F.count_if(F.col("label") == 0.0).alias("no")).first()
-    if not classes or min(classes["yes"], classes["no"]) == 0:
-        return features.select("user_id", first_hour_progress().alias("subscribe_score"))
     model = _fit_classifier(train, PROPENSITY_FEATURES, "label")
+    if model is None:
+        return features.select("user_id", first_hour_progress().alias("subscribe_score"))
     scored = model.transform(features)
     return scored.select("user_id", _positive_probability().alias("subscribe_score"))
 

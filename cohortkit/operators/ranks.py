@@ -25,6 +25,9 @@ def values_at_ranks(values: DataFrame, key: str, value: str, targets: DataFrame)
     ``values`` holds ``key`` and a non-null ``long`` column ``value``.
     ``targets`` holds ``key``, ``target`` (a label) and ``rank``
     (``0 <= rank < count`` of the key). Returns ``key, target, value``.
+
+    The targets are broadcast, so that the values stay in place: keys must be
+    few, such as the names of the measures of a report.
     """
     vals = values.select(F.col(key).alias("_k"), F.col(value).cast("long").alias("_v"))
     tgt = targets.select(
@@ -35,12 +38,12 @@ def values_at_ranks(values: DataFrame, key: str, value: str, targets: DataFrame)
         if prev_shift is None:
             # First pass: one histogram per key, shared by all its targets.
             hist = vals.groupBy("_k", F.shiftright("_v", shift).alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
-            hist = hist.join(tgt, "_k")
+            hist = hist.join(F.broadcast(tgt), "_k")
         else:
             # Plain column names on both sides: the targets derive from the values.
             narrowed = tgt.select(F.col("_k").alias("_tk"), "_t", "_off", "_prefix")
             cand = vals.join(
-                narrowed,
+                F.broadcast(narrowed),
                 (F.col("_k") == F.col("_tk")) & (F.shiftright(F.col("_v"), prev_shift) == F.col("_prefix")),
             ).select("_k", "_v", "_t", "_off")
             hist = cand.groupBy("_k", "_t", "_off", F.shiftright("_v", shift).alias("_b")).agg(
