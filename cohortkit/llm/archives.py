@@ -210,8 +210,9 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 if rows:
                     yield _frame(rows, names)
 
+    # Dealt out in turn: by key, Spark would join the short list of names into one task again.
     spread = archives.select("archive").distinct()
-    return spread.repartition(max(1, min(spread.count(), 100_000)), "archive").mapInPandas(read, RECORDS)
+    return spread.repartition(max(1, min(spread.count(), 100_000))).mapInPandas(read, RECORDS)
 
 
 def _frame(rows: list[dict], names: list[str]) -> pd.DataFrame:
