@@ -29,7 +29,7 @@ MARKS = b"0123456789@"
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")  # a match never begins within a number; this keeps long ones linear
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
@@ -163,15 +163,29 @@ def find(texts: list[str], tagger: Tagger | None) -> list[list[tuple[str, int, i
     if tagger is None or not getattr(tagger, "trained", False):
         return out
     marked = [i for i, t in enumerate(texts) if len(data := t.encode()) > len(data.translate(None, MARKS))]
-    for k in range(0, len(marked), 2000):
-        part = marked[k : k + 2000]
+    for part in _runs(marked, texts):
         for i, more in zip(part, _tagged([texts[j] for j in part], tagger), strict=True):
-            base = out[i]
-            new = [(*s, True) for s in more if not any(s[1] < b and a < s[2] for _, a, b, _ in base) and _likely(s[0], texts[i][s[1] : s[2]])]
-            out[i] = sorted(base + new, key=lambda s: (s[1], KINDS.index(s[0])))
+            known = np.zeros(len(texts[i]) + 1, bool) if more else None
+            for _, a, b, _ in out[i] if more else ():
+                known[a:b] = True
+            new = [(*s, True) for s in more if not known[s[1] : s[2]].any() and _likely(s[0], texts[i][s[1] : s[2]])]
+            out[i] = sorted(out[i] + new, key=lambda s: (s[1], KINDS.index(s[0])))
     return out
 
 
+def _runs(marked: list[int], texts: list[str], most: int = 4 << 20) -> Iterator[list[int]]:
+    """Texts to tag together: a run ends once it holds ``most`` characters, so its windows fit in memory."""
+    run, size = [], 0
+    for i in marked:
+        run.append(i)
+        size += len(texts[i])
+        if size >= most:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
 def _likely(kind: str, text: str) -> bool:
     return "@" in text.strip("@") if kind == "email" else len(_digits(text)) >= {"ip": 4, "card": 12, "phone": 9}[kind]
 
