@@ -149,23 +149,25 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fingerprint and near-duplicate group of each row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest doc_id that links reach from the row, through
     any number of fingerprints with at most ``radius`` differing bits each; a
     document without such links has its own. Texts without words have fingerprint
     zero and are linked by it like all others. Equal rows stay separate rows of one
-    group. A null doc_id counts last; a group with no other id has none.
+    group. A null doc_id counts last; a group with no other id has none. ``root``
+    is a fingerprint that names the group also where doc_ids repeat. Columns named
+    in ``keep`` are passed on.
     """
 
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint((t or "").encode(), shingle) for t in texts], np.uint64).view(np.int64))
 
-    rows = store(docs.select("doc_id", fingerprints(F.coalesce("text", F.lit(""))).alias("fingerprint")), "fingerprints")
+    rows = store(docs.select("doc_id", *keep, fingerprints(F.coalesce("text", F.lit(""))).alias("fingerprint")), "fingerprints")
     prints = store(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("low")), "distinct-fingerprints")
     roots = components(links(prints, radius)).withColumnRenamed("node", "fingerprint")
     known = prints.join(roots, "fingerprint", "left").select("fingerprint", "low", F.coalesce("root", "fingerprint").alias("root"))
     lowest = known.groupBy("root").agg(F.min("low").alias("component_id"))
-    return rows.join(known.join(lowest, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(known.join(lowest, "root").select("fingerprint", "component_id", "root"), "fingerprint").select("doc_id", "fingerprint", "component_id", "root", *keep)

@@ -51,7 +51,7 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_folder: str | Non
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document by SimHash of three-word shingles, three bits apart at most."""
     found = neardup.near_duplicates(_documents(spark, root), shingle=3, radius=3)
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

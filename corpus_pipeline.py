@@ -18,7 +18,7 @@ from cohortkit.sources.tables import read_table
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the doc_ids in the only column of ``ids``."""
+    """``docs`` without the doc_ids in the only column of ``ids``; rows that share a doc_id go together."""
     ids = ids.toDF("dropped_id")
     return docs.join(ids, F.col("doc_id") == F.col("dropped_id"), "left_anti")
 
@@ -30,9 +30,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each near-duplicate group the document with the smallest doc_id."""
-    found = neardup.near_duplicates(docs, shingle=3, radius=3)
-    return _without(docs, found.where("doc_id <> component_id").select("doc_id"))
+    """One row of each near-duplicate group: that with the smallest doc_id, a null one counting last.
+
+    Rows are told apart by doc_id and text, so a repeated doc_id costs no other
+    text its place, and of rows that repeat both one is kept.
+    """
+    row = {"row_id": F.coalesce("doc_id", F.lit(0)), "row_hash": F.xxhash64("doc_id", "text")}
+    found = neardup.near_duplicates(docs.select("doc_id", "text").withColumns(row), shingle=3, radius=3, keep=tuple(row))
+    first = found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *row)).alias("first")).select("first.row_id", "first.row_hash")
+    # Joined and made distinct by the same columns, so the texts are shuffled once at most.
+    return docs.withColumns(row).join(first, list(row), "left_semi").dropDuplicates(list(row)).select(docs.columns)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

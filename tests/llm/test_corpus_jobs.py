@@ -219,6 +219,17 @@ def test_toxicity_is_learnt_from_other_documents(spark, table):
     assert not toxicity.train(docs, labels.limit(0)).any()
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark, table):
+    long = " ".join(f"w{i}" for i in range(400))
+    other = " ".join(f"v{i}" for i in range(400))
+    third = " ".join(f"u{i}" for i in range(400))
+    rows = [(2, long), (5, long + " end"), (5, other), (5, other), (9, other), (None, third), (None, third), (7, "x y z a b"), (None, "x y z a b")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], table([]).schema)
+    kept = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(2, long), (5, other), (None, third), (7, "x y z a b")], key=str)
+
+
 def test_pipeline_keeps_clean_documents_and_packs_them(spark, odd_dir, tokenizer_file):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
