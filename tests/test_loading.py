@@ -166,6 +166,10 @@ def test_refused_load_keeps_previous_table(spark, sf0001, scratch):
         loading.load_raw_events(spark, raw, scratch)
     assert warehouse.current_version(spark, scratch, "raw_events") == before
     assert warehouse.read_current(spark, scratch, "raw_events").count() == good.count()
+    reports = [spark.read.parquet(warehouse.version_path(scratch, "load_report", v)).first() for v in warehouse.versions(spark, scratch, "load_report")]
+    assert [r.status for r in reports] == ["loaded", "refused"]
+    assert reports[0].rows_loaded > 0 == reports[1].rows_loaded
+    assert sum(reports[0].violations.values()) == 0 < sum(reports[1].violations.values())
 
 
 def test_merge_batches_in_steps_equals_one_pass_and_reruns_change_nothing(spark, sf0001, scratch):
