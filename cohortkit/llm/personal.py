@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.storage import store
 from cohortkit.llm.tagger import Tagger
 
 #: In the order in which spans with the same start are listed.
@@ -111,8 +112,9 @@ def train(docs: DataFrame, most: int = 3000) -> Tagger:
     """Fit a tagger on the spans that patterns label in a sample of ``docs`` (doc_id, text).
 
     The sample has at most ``most`` windows that hold a span and as many that hold
-    none, from at most ten times as many texts with digits or an @ sign, chosen by
-    the hash of their doc_id and text. Without any span the tagger stays untrained.
+    none, from at most ten times as many different texts with digits or an @ sign,
+    chosen by the hash of their doc_id and text. Only hashes and windows are moved,
+    never whole texts. Without any span the tagger stays untrained.
     """
 
     @F.pandas_udf("array<struct<spanned: boolean, x: binary, y: binary>>")
@@ -125,9 +127,10 @@ def train(docs: DataFrame, most: int = 3000) -> Tagger:
             out.append([{"spanned": bool(y[i].any()), "x": x[i].astype(np.int8).tobytes(), "y": y[i].astype(np.int8).tobytes()} for i in rows])
         return pd.Series(out, dtype=object)
 
-    order = F.xxhash64("doc_id", "text")
-    chosen = docs.where(F.col("text").rlike("@|[0-9][0-9 .()-]{6}")).select("text", order.alias("order")).orderBy("order").limit(10 * most)
-    rows = chosen.select("order", F.explode(labelled("text")).alias("w")).select("order", "w.*")
+    marked = docs.where(F.col("text").rlike("@|[0-9][0-9 .()-]{6}")).select("text", F.xxhash64("doc_id", "text").alias("order"))
+    last = marked.select("order").distinct().orderBy("order").limit(10 * most).agg(F.max("order")).first()[0]
+    chosen = marked.where(F.col("order") <= F.lit(last).cast("long"))
+    rows = store(chosen.select("order", F.explode(labelled("text")).alias("w")).select("order", "w.*"), "labelled-windows")
     parts = [rows.where(F.col("spanned") == spanned).orderBy("order", "x").limit(most) for spanned in (True, False)]
     found = parts[0].unionByName(parts[1]).toPandas()
     tagger = Tagger(int(_CLASS.max()) + 1, 2 * len(KINDS) + 1)
