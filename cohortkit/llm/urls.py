@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.storage import store
 
+#: Standard deviations below a rule's share of blocked URLs at which its lower bound lies: 99% one-sided.
+DEVIATIONS = 2.326
+
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path; both empty without ``://``."""
@@ -51,16 +55,25 @@ def mine_rules(labelled: DataFrame, support: float = 0.001, confidence: float =
     """Rules (rule, tokens) for URLs to block, from ``labelled`` (url, blocked).
 
     FP-growth finds the token combinations that occur in at least ``support`` of
-    the labelled URLs together with the label. A rule needs at least ``confidence``,
-    and is left out if a part of its tokens already makes a rule as sure as it.
-    Labels of one url may differ: each row counts.
+    the labelled URLs together with the label. Of the URLs that a rule fits, at least
+    the share ``confidence`` (below 1) must be blocked, also by Wilson's lower bound, so
+    a few URLs never make a rule, however small the table. A rule is left out if a part
+    of its tokens already makes a rule as sure as it. Labels of one url may differ: each row counts.
     """
+    if not 0 <= confidence < 1:
+        raise ValueError("confidence must be at least 0 and below 1")
     label = "blocked"
     known = tokens(labelled).withColumnRenamed("url", "known_url")
     rows = labelled.where("blocked is not null").join(known, F.col("url") == F.col("known_url"))
     rows = rows.select(F.when(F.col("blocked"), F.array_append("tokens", label)).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(store(rows, "url-labels"))
-    sure = model.associationRules.where(F.col("consequent") == F.array(F.lit(label)))
+    rows = store(rows, "url-labels")
+    n, square = rows.count(), DEVIATIONS**2
+    # With fewer blocked URLs the bound is out of reach even if all are blocked.
+    least = math.ceil(square * confidence / (1 - confidence))
+    model = FPGrowth(itemsCol="items", minSupport=max(support, min(1.0, (least - 0.5) / max(n, 1))), minConfidence=confidence).fit(rows)
+    share, fitting = F.col("confidence"), F.col("support") * n / F.col("confidence")
+    bound = (share + square / (2 * fitting) - DEVIATIONS * F.sqrt(share * (1 - share) / fitting + square / (4 * fitting * fitting))) / (1 + square / fitting)
+    sure = model.associationRules.where((F.col("consequent") == F.array(F.lit(label))) & (bound >= confidence))
     found = store(sure.select(F.array_sort("antecedent").alias("tokens"), "confidence").withColumn("rule", F.concat_ws(" ", "tokens")), "url-rules")
     # A wider rule shares a token with every rule that it covers.
     index = found.select("rule", "tokens", "confidence", F.explode("tokens").alias("token"))

@@ -206,6 +206,14 @@ def test_url_rules_and_mined_rules(spark):
     assert {r.verdict for r in urls.judge_urls(pages, (), labelled.limit(0)).collect()} == {"allow"}
 
 
+def test_few_labelled_urls_make_no_rule(spark):
+    few = [(f"https://h{i}.example.org/p{i % 7}", i % 10 == 0) for i in range(60)]
+    many = [(f"https://bad.example.org/{i}", True) for i in range(30)]
+    mined = lambda rows: {tuple(r.tokens) for r in urls.mine_rules(spark.createDataFrame(rows, "url string, blocked boolean")).collect()}
+    assert mined(few) == set()
+    assert mined(few + many) == {("host:bad.example.org",), ("path:#",)}
+
+
 def test_toxicity_is_learnt_from_other_documents(spark, table):
     random = np.random.default_rng(9)
     clean, rude = [f"w{i}" for i in range(300)], ["vermin", "fools", "rubbish"]
