@@ -79,15 +79,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return judged_quality(_documents(spark, root), read_table(spark, root, "labels"))
 
 
-def judged_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judged_quality(docs: DataFrame, labels: DataFrame, *keep: str) -> DataFrame:
     """Count ``docs`` (doc_id, text, lang) and judge them, with cutoffs for each language
-    from ``labels`` (doc_id, quality). Short and repetitive documents fail in any case."""
-    counted = store(quality.count_text(docs.withColumn("stratum", F.col("lang")), "doc_id", "stratum"), "text-counts")
+    from ``labels`` (doc_id, quality). Short and repetitive documents fail in any case.
+    The columns ``keep`` of ``docs`` are carried along."""
+    counted = store(quality.count_text(docs.withColumn("stratum", F.col("lang")), "doc_id", "stratum", *keep), "text-counts")
     good = labels.where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
     limits = quality.cutoffs(counted.join(good, F.col("doc_id") == F.col("good_id"), "left_semi"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = quality.judge(counted, limits).withColumn("base_failed", failed)
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (F.col("kept") & ~F.col("base_failed")).alias("kept"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (F.col("kept") & ~F.col("base_failed")).alias("kept"), *keep)
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:

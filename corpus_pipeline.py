@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm import contamination, neardup, packing, personal, queries
@@ -17,16 +17,16 @@ from cohortkit.llm.storage import store
 from cohortkit.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the doc_ids in the only column of ``ids``; rows that share a doc_id go together."""
-    ids = ids.toDF("dropped_id")
-    return docs.join(ids, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+def _without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``key``, a hash that is never null, is in the only column of ``dropped``."""
+    return docs.join(dropped.toDF("dropped_key"), key == F.col("dropped_key"), "left_anti")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the quality rules. Without a doc_id a document stays."""
-    judged = queries.judged_quality(docs, read_table(spark, root, "labels"))
-    return _without(docs, judged.where(~F.col("kept")).select("doc_id"))
+    """Documents that pass the quality rules, each row judged by itself, also where doc_ids repeat or are null."""
+    key = F.xxhash64("doc_id", "text", "lang")  # cutoffs depend on the language
+    judged = queries.judged_quality(docs.withColumn("row_key", key), read_table(spark, root, "labels"), "row_key")
+    return _without(docs, key, judged.where(~F.col("kept")).select("row_key"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,9 +43,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    found = contamination.contamination(docs, read_table(spark, root, "benchmark"))
-    return _without(docs, found.where("n_hit > 0").select("doc_id"))
+    """Documents that hold no passage of the benchmark, each row judged by itself."""
+    key = F.xxhash64("doc_id", "text")
+    found = contamination.contamination(docs.select(key.alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
+    return _without(docs, key, found.where("n_hit > 0").select("doc_id"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

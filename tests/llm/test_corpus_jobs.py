@@ -238,6 +238,16 @@ def test_one_row_of_each_near_duplicate_group_stays(spark, table):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(2, long), (5, other), (None, third), (7, "x y z a b")], key=str)
 
 
+def test_stages_drop_rows_and_not_doc_ids(spark, table, odd_dir):
+    clean = " ".join(f"w{i}" for i in range(400))
+    passage = next(r.text for r in spark.read.parquet(f"{odd_dir}/benchmark.parquet").collect() if r.text and len(r.text.split()) > 12)
+    for stage, bad in ((corpus_pipeline.quality_rules, "too short"), (corpus_pipeline.benchmark_passages, f"{clean} {passage}")):
+        rows = [(3, clean), (3, bad), (None, clean), (None, bad), (4, None)]
+        docs = spark.createDataFrame([(i, t, None, "s", None) for i, t in rows], table([]).schema)
+        kept = sorted(((r.doc_id, r.text) for r in stage(spark, docs, odd_dir).collect() if r.text), key=str)
+        assert kept == sorted([(3, clean), (None, clean)], key=str)
+
+
 def test_pipeline_keeps_clean_documents_and_packs_them(spark, odd_dir, tokenizer_file):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
