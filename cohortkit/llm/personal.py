@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.storage import store
 from cohortkit.llm.tagger import Tagger
+from cohortkit.llm.words import mix
 
 #: In the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -108,30 +109,34 @@ def tags(spans: list[tuple[str, int, int]], begins: np.ndarray) -> np.ndarray:
     return out
 
 
-def train(docs: DataFrame, most: int = 3000) -> Tagger:
+def train(docs: DataFrame, most: int = 3000, spanned: int = 8, plain: int = 4) -> Tagger:
     """Fit a tagger on the spans that patterns label in a sample of ``docs`` (doc_id, text).
 
     The sample has at most ``most`` windows that hold a span and as many that hold
     none, from at most ten times as many different texts with digits or an @ sign,
-    chosen by the hash of their doc_id and text. Only hashes and windows are moved,
-    never whole texts. Without any span the tagger stays untrained.
+    chosen by the hash of their doc_id and text. One text gives at most ``spanned``
+    windows with a span and ``plain`` without, chosen by hash from its whole length, so
+    that no long text outweighs the others. Only hashes and windows are moved, never
+    whole texts. Without any span the tagger stays untrained.
     """
 
     @F.pandas_udf("array<struct<spanned: boolean, x: binary, y: binary>>")
-    def labelled(texts: pd.Series) -> pd.Series:
+    def labelled(texts: pd.Series, orders: pd.Series) -> pd.Series:
         out = []
-        for text in texts:
+        for text, order in zip(texts, orders.to_numpy(np.int64).view(np.uint64), strict=True):
             begins, x = windows(text)
             y = tags(matched(text), begins)
-            rows = [*np.flatnonzero(y.any(1))[:8], *np.flatnonzero(~y.any(1))[:4]]
+            by = np.argsort(mix(mix(begins.astype(np.int64).view(np.uint64)) + order))
+            held = y.any(1)[by]
+            rows = [*by[held][:spanned], *by[~held][:plain]]
             out.append([{"spanned": bool(y[i].any()), "x": x[i].astype(np.int8).tobytes(), "y": y[i].astype(np.int8).tobytes()} for i in rows])
         return pd.Series(out, dtype=object)
 
     marked = docs.where(F.col("text").rlike("@|[0-9][0-9 .()-]{6}")).select("text", F.xxhash64("doc_id", "text").alias("order"))
     last = marked.select("order").distinct().orderBy("order").limit(10 * most).agg(F.max("order")).first()[0]
     chosen = marked.where(F.col("order") <= F.lit(last).cast("long"))
-    rows = store(chosen.select("order", F.explode(labelled("text")).alias("w")).select("order", "w.*"), "labelled-windows")
-    parts = [rows.where(F.col("spanned") == spanned).orderBy("order", "x").limit(most) for spanned in (True, False)]
+    rows = store(chosen.select("order", F.explode(labelled("text", "order")).alias("w")).select("order", "w.*"), "labelled-windows")
+    parts = [rows.where(F.col("spanned") == held).orderBy("order", "x").limit(most) for held in (True, False)]
     found = parts[0].unionByName(parts[1]).toPandas()
     tagger = Tagger(int(_CLASS.max()) + 1, 2 * len(KINDS) + 1)
     if found.spanned.any():
