@@ -11,12 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import archives, contamination, licenses, neardup, packing, personal, quality, secrets, toxicity, urls
+from cohortkit.llm import alignment, archives, contamination, licenses, neardup, packing, personal, quality, secrets, toxicity, urls
 from cohortkit.llm.storage import store
 from cohortkit.sources.tables import read_table
 
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -117,3 +118,12 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.scan_licenses(_documents(spark, root))
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common its matches are in all of them."""
+    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    groups = alignment.token_groups(_documents(spark, root), os.path.join(folder, BYTE_TOKENIZER), os.path.join(folder, PIECE_TOKENIZER))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    judged = alignment.judge_links(store(groups.withColumn("groups_sha256", digest).drop("groups"), "token-groups"))
+    return judged.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
