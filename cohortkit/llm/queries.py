@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import alignment, archives, contamination, licenses, neardup, packing, personal, quality, secrets, toxicity, urls
+from cohortkit.llm import alignment, archives, contamination, licenses, neardup, packing, personal, quality, repeats, secrets, toxicity, urls
 from cohortkit.llm.storage import store
 from cohortkit.sources.tables import read_table
 
@@ -127,3 +127,9 @@ def token_alignment(spark: SparkSession, root: str, tokenizer_folder: str | None
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     judged = alignment.judge_links(store(groups.withColumn("groups_sha256", digest).drop("groups"), "token-groups"))
     return judged.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document is left without passages of 35 words that also occur elsewhere."""
+    found = repeats.without_repeats(_documents(spark, root), 35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
