@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from cohortkit.llm.storage import store
 from cohortkit.llm.words import BY_SPACE, Words, chunks, mix, split
 
-#: Rounds after which symbols hold about five words, and most windows of 35 words several of them whole.
-ROUNDS = 6
+#: Rounds after which symbols hold about four words, and windows of 35 words several of them whole.
+ROUNDS = 5
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 
@@ -34,9 +34,10 @@ _KEPT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed"
 
 
 class Symbols(NamedTuple):
-    """The symbols of one round in order: their names, and the places that decide each of them."""
+    """The symbols of one round in order: name, number of places named, and the places that decide each of them."""
 
     name: np.ndarray
+    size: np.ndarray
     begin: np.ndarray
     end: np.ndarray
 
@@ -48,12 +49,12 @@ def rounds(names: np.ndarray, n: int = ROUNDS) -> list[Symbols]:
     names. These grow by the neighbours that a symbol had to be compared with.
     """
     place = np.arange(len(names))
-    found = [Symbols(names, place, place + 1)]
+    found = [Symbols(names, np.ones(len(names), np.int64), place, place + 1)]
     new = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
     size = np.diff(np.append(new, len(names)))
-    now = Symbols(np.where(size > 1, mix(names[new] * _ODD + size.astype(np.uint64)), names[new]), np.maximum(new - 1, 0), np.minimum(new + size + 1, len(names)))
+    now = Symbols(np.where(size > 1, mix(names[new] * _ODD + size.astype(np.uint64)), names[new]), size, np.maximum(new - 1, 0), np.minimum(new + size + 1, len(names)))
     for i in range(n):
-        name, begin, end = now.name, now.begin.copy(), now.end.copy()
+        name, size, begin, end = (x.copy() for x in now)
         left = (mix(name + np.uint64(2 * i + 1)) >> np.uint64(40)) & np.uint64(1) == 0
         joins = np.flatnonzero(left[:-1] & ~left[1:])
         inner = np.ones(len(name), bool)
@@ -61,9 +62,9 @@ def rounds(names: np.ndarray, n: int = ROUNDS) -> list[Symbols]:
         after, before = np.minimum(np.flatnonzero(left) + 1, len(name) - 1), np.flatnonzero(~left & inner)
         end[left] = now.end[after]
         begin[before] = now.begin[np.maximum(before - 1, 0)]
-        name = name.copy()
+        size[joins] += now.size[joins + 1]
         name[joins] = mix(mix(name[joins] * _ODD) + now.name[joins + 1])
-        now = Symbols(name[inner], begin[inner], end[inner])
+        now = Symbols(name[inner], size[inner], begin[inner], end[inner])
         found.append(now)
     return found
 
@@ -79,7 +80,7 @@ def spans_hash(names: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
 def _choose(levels: list[Symbols], start: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For the window from each ``start``, one symbol that its own words decide: its name, and a number of its own.
 
-    The highest round that has one counts, and there the symbol with the smallest hash.
+    The highest round that has one counts, and there the longest symbol, as it is the least common; of equal ones that with the smallest hash.
     """
     name, own, open_ = np.zeros(len(start), np.uint64), np.zeros(len(start), np.int64), np.arange(len(start))
     for round_ in range(len(levels) - 1, -1, -1):
@@ -90,7 +91,7 @@ def _choose(levels: list[Symbols], start: np.ndarray, window: int) -> tuple[np.n
         last = np.searchsorted(symbols.end, start[open_] + window, "right") - 1
         whole = first <= last
         at, best, last = open_[whole], first[whole], last[whole]
-        order, place = mix(symbols.name + _ODD), best
+        order, place = (mix(symbols.name + _ODD) >> np.uint64(8)) - (np.minimum(symbols.size, 255).astype(np.uint64) << np.uint64(56)), best
         for i in range(1, int((last - best).max(initial=0)) + 1):
             other = np.minimum(place + i, last)
             best = np.where(order[other] < order[best], other, best)
@@ -140,7 +141,9 @@ def _find_blocks(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _windows(docs: DataFrame, window: int) -> DataFrame:
-    """Each window of the blocks ``open`` of ``docs``: its row, name, hash, first word and the block's ``copies``."""
+    """Each window of the blocks ``open`` of ``docs``: its row, the block's name, hash, first word and the block's ``copies``.
+
+    Takes all columns of ``docs``, so that Spark deals the texts out only once for this and for the removal."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +159,7 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
                 rows = [batch.column(c).take(pa.array(at + text[block])) for c in ROW]
                 yield pa.RecordBatch.from_arrays([*rows, *(pa.array(x) for x in (name[block], content, begin, copies[block]))], schema=_WINDOWS)
 
-    return docs.select(*ROW, "text", "open").mapInArrow(run, "row_id long, row_hash long, name long, content long, first long, times long")
+    return docs.mapInArrow(run, "row_id long, row_hash long, name long, content long, first long, times long")
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -174,7 +177,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     contents = alike.groupBy("name").agg(F.count("*").alias("contents"))
     open_ = alike.join(contents, "name").where("contents > 1 or copies = 1")
     asked = open_.groupBy("one.row_id", "one.row_hash").agg(F.collect_list(F.struct("name", "one.first", "one.n", "copies")).alias("open"))
-    windows = store(_windows(docs.join(asked, ROW), window), "repeat-windows")
+    windows = _windows(docs.join(store(asked, "repeat-questions"), ROW), window)
     again = windows.groupBy("name", "content").agg(F.sum("times").alias("total")).where("total > 1")
     single = windows.where("times = 1").join(again, ["name", "content"], "left_semi").select(*ROW, "first", F.lit(1).alias("n"))
     whole = blocks.join(alike.where("copies > 1"), ["name", "content"], "left_semi").select(*ROW, "first", "n")
