@@ -55,7 +55,7 @@ def test_symbols_depend_on_the_places_they_name_alone():
         before = rng.integers(1, 6, rng.integers(1, 30)).astype(np.uint64)
         levels = repeats.rounds(np.concatenate([before, part, rng.integers(1, 6, 20).astype(np.uint64)]))
         a, b = len(before), len(before) + len(part)
-        found.append([{(int(n), x - a, y - a) for n, x, y in zip(*s, strict=True) if a <= x and y <= b} for s in levels])
+        found.append([{(int(n), k, x - a, y - a) for n, k, x, y in zip(*s, strict=True) if a <= x and y <= b} for s in levels])
     assert all(f == found[0] for f in found) and len(found[0][repeats.ROUNDS]) > 2
     levels = repeats.rounds(rng.integers(1, 9, 5000).astype(np.uint64))
     assert all((np.diff(s.begin) >= 0).all() and (np.diff(s.end) >= 0).all() for s in levels)
