@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.plans import behaviour, churn, funnel, model, payments, retention, staging
+from cohortkit.plans import behaviour, churn, funnel, model, payments, retention, revenue, staging
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -76,6 +76,9 @@ CASES = [
     (behaviour.heavy_users, behaviour.HEAVY_USERS_SQL, True),
     (behaviour.user_activity_summary, behaviour.USER_ACTIVITY_SUMMARY_SQL, False),
     (behaviour.event_volume_daily, behaviour.EVENT_VOLUME_DAILY_SQL, False),
+    (revenue.monthly_recurring_revenue, revenue.MONTHLY_RECURRING_REVENUE_SQL, False),
+    (revenue.cohort_lifetime_value, revenue.COHORT_LIFETIME_VALUE_SQL, False),
+    (revenue.subscription_payment_audit, revenue.SUBSCRIPTION_PAYMENT_AUDIT_SQL, False),
 ]
 
 
