@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit import config
-from cohortkit.operators import churn, retention, revenue
+from cohortkit.operators import churn, modeling, payments, retention, revenue
 from cohortkit.plans import inputs
 from cohortkit.plans.payments import SETTLED_PAYMENTS_SQL, settled_payments
 from cohortkit.plans.retention import SIGNUP_COHORT_SQL
 from cohortkit.plans.sql_common import CLEAN_EVENTS_SQL
+from cohortkit.sources import tables, warehouse
+from cohortkit.sources.release import Release
 
 
 def monthly_recurring_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +36,31 @@ def subscription_survival_curve(spark: SparkSession, root: str) -> DataFrame:
     return revenue.subscription_survival_curve(churn.subscription_spans(fact))
 
 
+REVENUE_TABLES = ("settled_payments", "rejected_payments", "monthly_recurring_revenue", "cohort_lifetime_value")
+
+
+def revenue_reports(spark: SparkSession, notices: DataFrame, cohort: DataFrame, root: str) -> Release:
+    """Settle payment notices, set unusable ones aside, and compute the revenue reports from what was settled.
+
+    The four tables under ``root`` are replaced together. Until then, and if the job
+    stops on the way, readers find those of the run before.
+    """
+    release = Release(spark, root)
+    settled = release.replace("settled_payments", payments.settled_payments(notices))
+    release.replace("rejected_payments", payments.rejected_payments(notices))
+    release.replace("monthly_recurring_revenue", revenue.monthly_recurring_revenue(settled))
+    release.replace("cohort_lifetime_value", revenue.cohort_lifetime_value(settled, cohort))
+    release.publish()
+    return release
+
+
+def revenue_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Save the revenue tables of a data folder under the shared folder; returns their row counts."""
+    cohort = retention.signup_cohort(inputs.fact(spark, root)[0])
+    release = revenue_reports(spark, tables.read_table(spark, root, "subscription_payments"), cohort, warehouse.job_folder(spark, "revenue_report_job", root))
+    return modeling.table_row_counts({name: release.read(name) for name in REVENUE_TABLES})
+
+
 MONTHLY_RECURRING_REVENUE_SQL = f"""
 WITH p AS ({SETTLED_PAYMENTS_SQL}),
 months AS (SELECT CAST(unnest(generate_series(min(date_trunc('month', charged_at)), max(date_trunc('month', charged_at)), INTERVAL 1 MONTH)) AS DATE) AS month FROM p),
@@ -70,3 +97,16 @@ SELECT coalesce(s.user_id, c.user_id) AS user_id, count(s.user_id) AS subscribed
        count(*) FILTER (WHERE c.user_id IS NULL) AS unpaid_days, count(*) FILTER (WHERE s.user_id IS NULL) AS unsubscribed_paid_days
 FROM s FULL JOIN c ON s.user_id = c.user_id AND s.day = c.day GROUP BY 1
 """
+
+REJECTED_PAYMENTS_SQL = f"""
+SELECT * FROM (SELECT DISTINCT * FROM subscription_payments) n
+WHERE payment_id NOT IN (SELECT payment_id FROM ({SETTLED_PAYMENTS_SQL}) s)
+QUALIFY received_at = max(received_at) OVER (PARTITION BY payment_id) AND lower(trim(status, ' ')) = 'paid'
+"""
+
+REVENUE_REPORT_JOB_SQL = f"""
+SELECT 'settled_payments' AS table_name, count(*) AS row_count FROM ({SETTLED_PAYMENTS_SQL}) t
+UNION ALL SELECT 'rejected_payments', count(*) FROM ({REJECTED_PAYMENTS_SQL}) t
+UNION ALL SELECT 'monthly_recurring_revenue', count(*) FROM ({MONTHLY_RECURRING_REVENUE_SQL}) t
+UNION ALL SELECT 'cohort_lifetime_value', count(*) FROM ({COHORT_LIFETIME_VALUE_SQL}) t
+"""

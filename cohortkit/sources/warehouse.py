@@ -58,6 +58,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+
+
 def versions(spark: SparkSession, root: str, table: str) -> list[str]:
     """Complete versions of a table, oldest first."""
     base = f"{root.rstrip('/')}/{table}"
