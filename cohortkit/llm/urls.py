@@ -51,31 +51,53 @@ def tokens(urls: DataFrame) -> DataFrame:
     return urls.where("url is not null").select("url").distinct().select("url", F.array_distinct(F.concat(scheme, parents, words, keys)).alias("tokens"))
 
 
+def _lower_bound(blocked: Column, n: Column) -> Column:
+    """Wilson's lower bound of the share ``blocked`` of ``n``."""
+    share, square = blocked / n, DEVIATIONS**2
+    return (share + square / (2 * n) - DEVIATIONS * F.sqrt(share * (1 - share) / n + square / (4 * n * n))) / (1 + square / n)
+
+
 def mine_rules(labelled: DataFrame, support: float = 0.001, confidence: float = 0.8) -> DataFrame:
     """Rules (rule, tokens) for URLs to block, from ``labelled`` (url, blocked).
 
-    FP-growth finds the token combinations that occur in at least ``support`` of
-    the labelled URLs together with the label. Of the URLs that a rule fits, at least
-    the share ``confidence`` (below 1) must be blocked, also by Wilson's lower bound, so
-    a few URLs never make a rule, however small the table. A rule is left out if a part
-    of its tokens already makes a rule as sure as it. Labels of one url may differ: each row counts.
+    Of the URLs that a rule fits, at least the share ``confidence`` (below 1) must be
+    blocked, also by Wilson's lower bound, so a few URLs never make a rule, however small
+    the table; and its blocked URLs are at least the share ``support`` of all. Labels of
+    one url may differ: each row counts.
+
+    Tokens that suffice alone are found by counting. FP-growth then looks for combinations
+    of the others, as one with a sufficient token would block nothing more. Tokens that
+    occur in exactly the same URLs count as one there, the first by name, for else all
+    their subsets would be combinations. A rule is left out if a part of its tokens already
+    makes a rule as sure as it. ``tokens`` begins with the rarest.
     """
     if not 0 <= confidence < 1:
         raise ValueError("confidence must be at least 0 and below 1")
     label = "blocked"
     known = tokens(labelled).withColumnRenamed("url", "known_url")
     rows = labelled.where("blocked is not null").join(known, F.col("url") == F.col("known_url"))
-    rows = rows.select(F.when(F.col("blocked"), F.array_append("tokens", label)).otherwise(F.col("tokens")).alias("items"))
-    rows = store(rows, "url-labels")
-    n, square = rows.count(), DEVIATIONS**2
+    rows = store(rows.select(F.monotonically_increasing_id().alias("row"), "tokens", "blocked"), "url-labels")
+    n = rows.count()
     # With fewer blocked URLs the bound is out of reach even if all are blocked.
-    least = math.ceil(square * confidence / (1 - confidence))
-    model = FPGrowth(itemsCol="items", minSupport=max(support, min(1.0, (least - 0.5) / max(n, 1))), minConfidence=confidence).fit(rows)
-    share, fitting = F.col("confidence"), F.col("support") * n / F.col("confidence")
-    bound = (share + square / (2 * fitting) - DEVIATIONS * F.sqrt(share * (1 - share) / fitting + square / (4 * fitting * fitting))) / (1 + square / fitting)
-    sure = model.associationRules.where((F.col("consequent") == F.array(F.lit(label))) & (bound >= confidence))
-    found = store(sure.select(F.array_sort("antecedent").alias("tokens"), "confidence").withColumn("rule", F.concat_ws(" ", "tokens")), "url-rules")
-    # A wider rule shares a token with every rule that it covers.
+    least = math.ceil(DEVIATIONS**2 * confidence / (1 - confidence))
+    least = max(least, math.ceil(support * n))
+    each = rows.select("row", "blocked", F.explode("tokens").alias("token"))
+    where = F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("where")
+    counts = each.groupBy("token").agg(F.count("*").alias("n"), F.count_if("blocked").alias("bad"), where).where(F.col("bad") >= least)
+    counts = store(counts.withColumn("sure", (F.col("bad") >= F.col("n") * confidence) & (_lower_bound(F.col("bad"), F.col("n")) >= confidence)), "url-tokens")
+    single = counts.where("sure").select(F.array("token").alias("tokens"), (F.col("bad") / F.col("n")).alias("confidence"))
+
+    items = counts.where("not sure").groupBy("n", "where").agg(F.min("token").alias("token")).select("token")
+    baskets = each.join(items, "token").groupBy("row", "blocked").agg(F.collect_list("token").alias("tokens"))
+    baskets = store(baskets.select(F.when(F.col("blocked"), F.array_append("tokens", label)).otherwise(F.col("tokens")).alias("items")), "url-baskets")
+    held = baskets.count()
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(held, 1)), minConfidence=confidence).fit(baskets)
+    bad = F.col("support") * held
+    sure = model.associationRules.where((F.col("consequent") == F.array(F.lit(label))) & (_lower_bound(bad, bad / F.col("confidence")) >= confidence))
+    by_rarity = sure.select("antecedent", "confidence", F.explode("antecedent").alias("token")).join(counts.select("token", "n"), "token")
+    several = by_rarity.groupBy("antecedent", "confidence").agg(F.array_sort(F.collect_list(F.struct("n", "token")))["token"].alias("tokens")).select("tokens", "confidence")
+    found = store(single.unionByName(several).withColumn("rule", F.concat_ws(" ", "tokens")), "url-rules")
+    # A wider rule has its rarest token in every rule that it covers.
     index = found.select("rule", "tokens", "confidence", F.explode("tokens").alias("token"))
     wider = found.select(F.col("tokens").alias("part"), F.col("confidence").alias("surety"), F.element_at("tokens", 1).alias("token"))
     covered = (F.size("part") < F.size("tokens")) & (F.col("surety") >= F.col("confidence")) & (F.size(F.array_except("part", "tokens")) == 0)
@@ -83,10 +105,10 @@ def mine_rules(labelled: DataFrame, support: float = 0.001, confidence: float =
 
 
 def matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Distinct ``url`` values that hold all tokens of a rule, through an index from tokens to rules."""
-    index = rules.select("rule", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    held = tokens(urls).select("url", F.explode("tokens").alias("token")).join(index, "token")
-    return held.groupBy("url", "rule").agg(F.count("*").alias("n"), F.first("size").alias("size")).where("n = size").select("url").distinct()
+    """Distinct ``url`` values that hold all tokens of a rule, through an index from each rule's rarest token."""
+    index = rules.select(F.col("tokens").alias("wanted"), F.element_at("tokens", 1).alias("token"))
+    held = tokens(urls).select("url", "tokens", F.explode("tokens").alias("token")).join(index, "token")
+    return held.where(F.size(F.array_except("wanted", "tokens")) == 0).select("url").distinct()
 
 
 def judge_urls(pages: DataFrame, listing: Sequence[tuple[str, str]], labelled: DataFrame, support: float = 0.001, confidence: float = 0.8) -> DataFrame:

@@ -9,6 +9,7 @@ import hashlib
 import io
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -214,6 +215,24 @@ def test_few_labelled_urls_make_no_rule(spark):
     assert mined(few + many) == {("host:bad.example.org",), ("path:#",)}
 
 
+@pytest.mark.parametrize("also_good", [False, True])
+def test_long_shared_paths_are_mined_in_time(spark, also_good):
+    """Forty blocked urls share a path of thirty words, and in one case some good ones on another host do too."""
+    path = "/".join(f"word{i}" for i in range(30))
+    rows = [(f"https://bad.example.org/{path}/{i}", True) for i in range(40)] + [(f"https://good.example.org/page{i}", False) for i in range(200)]
+    rows += [(f"https://good.example.org/{path}/{i}", False) for i in range(40 * also_good)]
+    labelled = spark.createDataFrame(rows, "url string, blocked boolean")
+    started = time.monotonic()
+    rules = urls.mine_rules(labelled)
+    found = {r.url for r in urls.matches(labelled, rules).collect()}
+    assert time.monotonic() - started < 60
+    assert found == {u for u, blocked in rows_of(labelled) if blocked} and ("host:bad.example.org",) in {tuple(r.tokens) for r in rules.collect()}
+
+
+def rows_of(df):
+    return [tuple(r) for r in df.collect()]
+
+
 def test_toxicity_is_learnt_from_other_documents(spark, table):
     random = np.random.default_rng(9)
     clean, rude = [f"w{i}" for i in range(300)], ["vermin", "fools", "rubbish"]
