@@ -6,6 +6,10 @@ place in the document less the place in the notice. Diagonals a few words apart
 are merged, so a copy with words put in or left out still counts as one. In
 merged diagonals, spans are then verified: their pairs must ascend in the notice,
 and the words that tell it from other notices must be there.
+
+Whole license texts are found in the same way by runs of four words. As a paragraph
+may be missing, their diagonals may lie further apart, and of texts that share
+most paragraphs the one counts of which most is found.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.llm.license_texts import TEXTS
 from cohortkit.llm.storage import store
 
 #: Phrases that name a license wherever all their words stand in a row.
@@ -37,6 +42,8 @@ NOTICES = {
 }
 #: Words by which neighbouring diagonals may differ, and the share of a notice that must be found.
 DRIFT, SHARE = 3, 0.7
+#: The same for whole license texts: a paragraph, and over half of the text.
+TEXT_DRIFT, TEXT_SHARE = 90, 0.55
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -114,12 +121,38 @@ def _best(spans: DataFrame) -> DataFrame:
     return groups.select("doc_id", "copy", F.inline(kept))
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+def _runs(words: str) -> Column:
+    """Hashes of all runs of four words of an array column, each from two pairs."""
+    pairs = F.transform(_pairs(words), lambda p: F.xxhash64(p.a, p.b))
+    n = F.greatest(F.size(words) - 3, F.lit(0))
+    return F.transform(F.arrays_zip(F.slice(pairs, 1, n).alias("a"), F.slice(pairs, 3, n).alias("b")), lambda p: F.xxhash64(p.a, p.b))
+
+
+def _whole_texts(split: DataFrame, texts: dict[str, str]) -> DataFrame:
+    """Spans (doc_id, copy, label, begin, end, share) of license ``texts`` in ``split`` (doc_id, copy, words)."""
+    rows = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(text).alias("text")) for label, text in texts.items()])
+    known = split.sparkSession.range(1).select(F.inline(rows)).withColumn("words", _words("text"))
+    known = known.select("label", (F.size("words") - 3).alias("runs"), F.posexplode(_runs("words")).alias("at", "hash"))
+    placed = split.select("doc_id", "copy", F.posexplode(_runs("words")).alias("place", "hash"))
+    diagonal = (F.col("place") - F.col("at")).alias("diagonal")
+    votes = placed.join(known, "hash").groupBy("doc_id", "copy", "label", "runs", diagonal).agg(F.collect_set("at").alias("found"))
+    by = Window.partitionBy("doc_id", "copy", "label").orderBy("diagonal")
+    votes = store(votes, "license-text-votes").withColumn("new", (F.col("diagonal") - F.lag("diagonal", 1, -(1 << 30)).over(by) > TEXT_DRIFT).cast("int"))
+    match = F.transform("found", lambda at: F.struct((F.col("diagonal") + at).alias("place"), at.alias("at")))
+    merged = votes.withColumn("group", F.sum("new").over(by)).groupBy("doc_id", "copy", "label", "runs", "group").agg(F.array_sort(F.flatten(F.collect_list(match))).alias("m"))
+    # Only runs that come later in the license than the one before them in the text are verified, each once.
+    after = F.filter(F.zip_with(F.col("m.at"), F.concat(F.array(F.lit(-1)), F.col("m.at")), lambda at, last: F.when(at > last, at)), lambda at: at.isNotNull())
+    share = F.size(F.array_distinct(after)) / F.col("runs")
+    return merged.select("doc_id", "copy", "label", F.array_min("m.place").alias("begin"), (F.array_max("m.place") + 3).alias("end"), share.alias("share")).where(F.col("share") >= TEXT_SHARE)
+
+
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, texts: dict[str, str] = TEXTS) -> DataFrame:
     """License phrases and notices in each row of ``docs`` (doc_id, text).
 
     Returns doc_id, n_words; n_base, first_word, last_word and base_labels for
-    exact phrases; ``labels`` with those of notices; and score, the largest share
-    of a notice or phrase that was found. Where notices overlap, the best one counts. Null texts have no words. Rows equal in
+    exact phrases; ``labels`` with those of notices and of whole license ``texts``; and
+    score, the largest share of any of them that was found. Where notices overlap, the
+    best one counts, and so for texts. Null texts have no words. Rows equal in
     doc_id and text have equal results, as each text is judged once per doc_id.
     """
     spark = docs.sparkSession
@@ -145,6 +178,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     loose = loose.groupBy(*notice, "run").agg(F.array_sort(F.flatten(F.collect_list(match))).alias("matches")).where(F.size("matches") >= F.col("pairs") * SHARE)
     loose = loose.select("doc_id", "copy", "label", "pairs", F.inline(_copies(F.col("matches"), F.col("pairs"), F.col("told"))))
     loose = _best(loose.select("doc_id", "copy", "label", "begin", "end", (F.col("votes") / F.col("pairs")).alias("share")))
+    loose = loose.unionByName(_best(_whole_texts(split, texts)))
     spans = exact.select("doc_id", "copy", "label", "diagonal", F.lit(1.0).alias("share"), F.lit(True).alias("base")).unionByName(loose.select("doc_id", "copy", "label", F.col("begin").cast("int").alias("diagonal"), "share", F.lit(False).alias("base")))
     base = F.when(F.col("base"), F.col("diagonal")).cast("long")
     found = spans.groupBy("doc_id", "copy").agg(
