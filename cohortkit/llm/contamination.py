@@ -92,6 +92,18 @@ def fingerprints(texts: DataFrame, item: bool, sizes: list[int], wanted: bytes |
     return texts.select("id", "text").mapInArrow(run, _PRINTS)
 
 
+def item_sets(prints: DataFrame) -> DataFrame:
+    """Each distinct window around the fingerprints of benchmark items, once, with the ``items`` that hold it.
+
+    ``set`` names their list, which windows of one shared passage have in common.
+    However many items share a passage, a document's copy of it matches one row a window.
+    """
+    each = prints.select("size", "print", F.posexplode("windows").alias("i", "window"), F.col("id").cast("string").alias("item"))
+    # An item may choose other fingerprints around the same window, so items are listed by window alone.
+    sets = each.groupBy("size", "window").agg(F.array_sort(F.collect_set("item")).alias("items")).withColumn("set", F.xxhash64("items"))
+    return each.drop("item").distinct().join(sets, ["size", "window"])
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): words, words inside benchmark windows, and the items hit.
 
@@ -108,15 +120,19 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for r in filled:
         wanted[(r["at"] - 1) * 4096 : r["at"] * 4096] = r.bits
     prints = store(fingerprints(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), False, sizes, bytes(wanted)), "document-fingerprints")
-    theirs = items.select("size", "print", F.col("windows").alias("theirs"), F.col("id").alias("item"))
-    pairs = prints.where("print is not null").join(theirs, ["size", "print"]).select("row", "size", "place", "item", F.posexplode(F.arrays_zip("windows", "theirs")).alias("i", "w")).where("w.windows = w.theirs")
+    theirs = store(item_sets(items), "benchmark-windows")
+    ours = prints.where("print is not null").select("row", "size", "place", "print", F.posexplode("windows").alias("i", "window"))
+    pairs = ours.join(theirs, ["size", "print", "i", "window"])
     begin = F.when(F.col("size") < 0, F.col("place")).otherwise(F.col("place") + F.col("i") - (CHOICE - 1))
     length = F.when(F.col("size") < 0, -F.col("size")).otherwise(WINDOW)
-    hits = store(pairs.select("row", "item", begin.alias("begin"), (begin + length).alias("end")).distinct(), "benchmark-hits")
+    hits = store(pairs.select("row", "set", begin.alias("begin"), (begin + length).alias("end")).distinct(), "benchmark-hits")
     spans = hits.groupBy("row", "begin").agg(F.max("end").alias("end"))
     seen = F.expr("max(end) over (partition by row order by begin rows between unbounded preceding and 1 preceding)")
     spans = spans.withColumn("seen", F.coalesce(seen, F.lit(0))).select("row", F.greatest(F.lit(0), F.col("end") - F.greatest("begin", "seen")).alias("new"))
     found = spans.groupBy("row").agg(F.sum("new").alias("n_hit"))
-    named = hits.select("row", "item").distinct().groupBy("row").agg(F.array_sort(F.collect_list(F.col("item").cast("string"))).alias("items"))
+    # Items are listed once for all documents that hold the same sets of them.
+    held = store(hits.groupBy("row").agg(F.array_sort(F.collect_set("set")).alias("sets")), "benchmark-sets")
+    sets = held.select("sets").distinct().select("sets", F.explode("sets").alias("set")).join(theirs.select("set", "items").dropDuplicates(["set"]), "set")
+    named = held.join(sets.groupBy("sets").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")), "sets").select("row", "items")
     rows = prints.where("print is null").select("row", "id", "n_words").join(found, "row", "left").join(named, "row", "left")
     return rows.select(F.col("id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
