@@ -1,9 +1,11 @@
 """Personal data in texts: patterns, and a character tagger that learns from them.
 
 Patterns find addresses and numbers in their usual forms. A bidirectional LSTM with
-CRF transitions is trained on spans labelled so, and finds further spans that
-look alike. It reads overlapping windows; for each character the window in which
-it lies farthest from an edge decides, and tags are joined across windows.
+CRF transitions is trained on spans labelled so, and on the same spans written in
+other ways: spelled-out addresses, and numbers grouped by other signs. It reads
+overlapping windows; for each character the window in which it lies farthest from an
+edge decides, and tags are joined across windows. What it finds must then pass the
+check of its kind.
 """
 
 from __future__ import annotations
@@ -26,9 +28,12 @@ SPANS = "array<struct<kind: string, start: long, end: long, learnt: boolean>>"
 #: Characters of a window, and by how many the next one starts later.
 WINDOW, STRIDE = 96, 48
 MARGIN = (WINDOW - STRIDE) // 2
-#: Every kind holds one of these, so windows without them are not read.
-MARKS = b"0123456789@"
+#: Whatever passes the check of its kind holds one of these, so reading windows without them would add nothing.
+MARKS = re.compile(r"[0-9@]|\bdot\b|[(\[]at[)\]]", re.IGNORECASE)
 
+_SPELLED = re.compile(r"\bdot\b|[(\[]at[)\]]", re.IGNORECASE)
+#: In texts with such signs these words look to the tagger like the signs they name.
+_WORDS = re.compile(r"\b(?:at|dot)\b", re.IGNORECASE)
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")  # a match never begins within a number; this keeps long ones linear
@@ -88,13 +93,48 @@ _CLASS = _classes()
 
 
 def windows(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Begins of the windows of a text that may hold personal data, and their character classes."""
+    """Begins of the windows of a text that may hold personal data, and the text's character
+    classes, a margin before them and a window behind."""
     points = np.frombuffer(text.encode("utf-32-le"), "<u4")
     marks = np.flatnonzero((points == ord("@")) | ((points >= 48) & (points <= 57))) // STRIDE
+    if spelled := [m.start() for m in _SPELLED.finditer(text)]:
+        marks = np.concatenate([marks, np.array(spelled) // STRIDE])
     tiles = np.unique(np.concatenate([marks - 1, marks, marks + 1]))
     begins = tiles[(tiles >= 0) & (tiles * STRIDE < len(points))] * STRIDE - MARGIN
-    padded = np.concatenate([np.full(MARGIN, 4), np.where(points < 256, _CLASS[np.minimum(points, 255)], 2), np.full(WINDOW, 4)])
-    return begins, padded[(begins + MARGIN)[:, None] + np.arange(WINDOW)]
+    inner = np.where(points < 256, _CLASS[np.minimum(points, 255)], 2)
+    for m in _WORDS.finditer(text) if spelled else ():
+        inner[m.start() : m.end()] = _CLASS[ord("@" if len(m[0]) == 2 else ".")]
+    return begins, np.concatenate([np.full(MARGIN, 4), inner, np.full(WINDOW, 4)]).astype(np.int8)
+
+
+def _cut(classes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    return classes[(begins + MARGIN)[:, None] + np.arange(WINDOW)].astype(np.int64)
+
+
+def rewritten(kind: str, text: str, way: int) -> str:
+    """Personal data in another form that people use, and patterns miss; ``way`` chooses which."""
+    groups = re.findall("[0-9]+", text)
+    if kind == "email":
+        at, dot = ((" at ", " dot "), (" (at) ", " dot "), ("[at]", "[dot]"))[way % 3]
+        return text.replace("@", at).replace(".", dot)
+    if kind == "phone" and len(groups) > 2 and sum(map(len, groups[1:])) >= 9:
+        return " -."[way % 3].join(groups[1:])
+    if kind == "card":
+        return "./"[way % 2].join(re.findall("[0-9]{1,4}", "".join(groups)))
+    return text.replace(".", " dot ") if kind == "ip" else text
+
+
+def with_rewritten(text: str, spans: list[tuple[str, int, int]], way: int) -> tuple[str, list[tuple[str, int, int]]]:
+    """``text`` with all ``spans`` rewritten, and where they are then. Of spans that overlap the first one counts."""
+    parts, found, size, last = [], [], 0, 0
+    for kind, a, b in spans:
+        if a >= last:
+            new = rewritten(kind, text[a:b], way + a)
+            parts += [text[last:a], new]
+            size += a - last + len(new)
+            found.append((kind, size - len(new), size))
+            last = b
+    return "".join(parts) + text[last:], found
 
 
 def tags(spans: list[tuple[str, int, int]], begins: np.ndarray) -> np.ndarray:
@@ -116,7 +156,7 @@ def train(docs: DataFrame, most: int = 3000, spanned: int = 8, plain: int = 4) -
     none, from at most ten times as many different texts with digits or an @ sign,
     chosen by the hash of their doc_id and text. One text gives at most ``spanned``
     windows with a span and ``plain`` without, chosen by hash from its whole length, so
-    that no long text outweighs the others. Only hashes and windows are moved, never
+    that no long text outweighs the others. In a third of the texts, spans are rewritten first. Only hashes and windows are moved, never
     whole texts. Without any span the tagger stays untrained.
     """
 
@@ -124,12 +164,15 @@ def train(docs: DataFrame, most: int = 3000, spanned: int = 8, plain: int = 4) -
     def labelled(texts: pd.Series, orders: pd.Series) -> pd.Series:
         out = []
         for text, order in zip(texts, orders.to_numpy(np.int64).view(np.uint64), strict=True):
-            begins, x = windows(text)
-            y = tags(matched(text), begins)
+            spans = matched(text)
+            if order % np.uint64(3) == 0:
+                text, spans = with_rewritten(text, spans, int(order >> np.uint64(8)) % 6)
+            begins, classes = windows(text)
+            y = tags(spans, begins)
             by = np.argsort(mix(mix(begins.astype(np.int64).view(np.uint64)) + order))
             held = y.any(1)[by]
-            rows = [*by[held][:spanned], *by[~held][:plain]]
-            out.append([{"spanned": bool(y[i].any()), "x": x[i].astype(np.int8).tobytes(), "y": y[i].astype(np.int8).tobytes()} for i in rows])
+            rows = np.array([*by[held][:spanned], *by[~held][:plain]], np.int64)
+            out.append([{"spanned": bool(tag.any()), "x": x.astype(np.int8).tobytes(), "y": tag.astype(np.int8).tobytes()} for x, tag in zip(_cut(classes, begins[rows]), y[rows], strict=True)])
         return pd.Series(out, dtype=object)
 
     marked = docs.where(F.col("text").rlike("@|[0-9][0-9 .()-]{6}")).select("text", F.xxhash64("doc_id", "text").alias("order"))
@@ -149,8 +192,11 @@ def train(docs: DataFrame, most: int = 3000, spanned: int = 8, plain: int = 4) -
 def _tagged(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
     """Spans that the tagger finds in each text, after its windows are reconciled."""
     places = [windows(t) for t in texts]
-    every = np.concatenate([x for _, x in places]) if places else np.zeros((0, WINDOW), np.int64)
-    best = np.concatenate([tagger.decode(every[i : i + 4096])[:, MARGIN : MARGIN + STRIDE] for i in range(0, len(every), 4096)] or [np.zeros((0, STRIDE), np.int64)])
+    shift = np.cumsum([0, *(len(classes) for _, classes in places)])
+    every = np.concatenate([begins + at for (begins, _), at in zip(places, shift, strict=False)] or [shift[:0]])
+    joined = np.concatenate([classes for _, classes in places] or [np.zeros(0, np.int8)])
+    # Windows are cut out a few thousand at a time, so memory follows the text's length and not its windows.
+    best = np.concatenate([tagger.decode(_cut(joined, every[i : i + 4096]))[:, MARGIN : MARGIN + STRIDE].astype(np.int8) for i in range(0, len(every), 4096)] or [np.zeros((0, STRIDE), np.int8)])
     out, done = [], 0
     for text, (begins, _) in zip(texts, places, strict=True):
         line = best[done : done + len(begins)].ravel()
@@ -166,17 +212,18 @@ def _tagged(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]
 
 def find(texts: list[str], tagger: Tagger | None) -> list[list[tuple[str, int, int, bool]]]:
     """Spans (kind, start, end, learnt) of patterns, and those of the tagger that touch
-    none of them and hold as many digits as such data has, or an @ sign."""
+    none of them and pass the check of their kind."""
     out = [[(*s, False) for s in matched(t)] for t in texts]
     if tagger is None or not getattr(tagger, "trained", False):
         return out
-    marked = [i for i, t in enumerate(texts) if len(data := t.encode()) > len(data.translate(None, MARKS))]
+    marked = [i for i, t in enumerate(texts) if MARKS.search(t)]
     for part in _runs(marked, texts):
         for i, more in zip(part, _tagged([texts[j] for j in part], tagger), strict=True):
             known = np.zeros(len(texts[i]) + 1, bool) if more else None
             for _, a, b, _ in out[i] if more else ():
                 known[a:b] = True
-            new = [(*s, True) for s in more if not known[s[1] : s[2]].any() and _likely(s[0], texts[i][s[1] : s[2]])]
+            grown = dict.fromkeys((kind, *whole(kind, texts[i], a, b)) for kind, a, b in more)
+            new = [(*s, True) for s in grown if not known[s[1] : s[2]].any() and likely(s[0], texts[i][s[1] : s[2]])]
             out[i] = sorted(out[i] + new, key=lambda s: (s[1], KINDS.index(s[0])))
     return out
 
@@ -194,8 +241,39 @@ def _runs(marked: list[int], texts: list[str], most: int = 4 << 20) -> Iterator[
         yield run
 
 
-def _likely(kind: str, text: str) -> bool:
-    return "@" in text.strip("@") if kind == "email" else len(_digits(text)) >= {"ip": 4, "card": 12, "phone": 9}[kind]
+_AT, _DOT = re.compile(r"\s*(?:\(at\)|\[at\]|\bat\b)\s*", re.IGNORECASE), re.compile(r"\s*(?:\(dot\)|\[dot\]|\bdot\b)\s*", re.IGNORECASE)
+_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+#: Endings of the domains of spelled-out addresses; others are mostly plain words.
+_ENDINGS = frozenset("com org net edu gov info io co eu uk us ca au de ch nl fr be es it pt br mx pl se jp in".split())
+#: A phone number in two to five groups, the last ones longer than one digit.
+_GROUPED = re.compile(r"\+?\(?[0-9]{1,4}\)?(?:[ .-]{1,2}\(?[0-9]{2,8}\)?){1,4}")
+
+
+def whole(kind: str, text: str, start: int, end: int) -> tuple[int, int]:
+    """A tagged stretch grown to the words or to the number that it is a part of."""
+    part = (lambda c: c in "0123456789 ()./+-") if kind in ("card", "phone") else (lambda c: not c.isspace() and c not in ",;:<>\"'")
+    while start and part(text[start - 1]):
+        start -= 1
+    while end < len(text) and part(text[end]):
+        end += 1
+    while start < end and text[start] in " .)/-":
+        start += 1
+    while start < end and text[end - 1] in " .(/+-":
+        end -= 1
+    return start, end
+
+
+def likely(kind: str, text: str) -> bool:
+    """Whether what the tagger found can be data of its kind, spelled out or grouped in any way."""
+    digits = _digits(text)
+    if kind == "card":
+        return 12 <= len(digits) <= 19 and _luhn(digits) and max(map(len, re.findall("[0-9]+", text))) >= 4
+    if kind == "phone":
+        return 9 <= len(digits) <= 15 and bool(_GROUPED.fullmatch(text)) and len(re.findall("[0-9]+", text)) > 2
+    spelled = _DOT.sub(".", _AT.sub("@", text))
+    if kind == "email":
+        return bool(_ADDRESS.fullmatch(spelled)) and spelled.rsplit(".", 1)[1].lower() in _ENDINGS
+    return spelled != text and bool(_IP.fullmatch(spelled)) and all(int(p[-4:]) <= 255 for p in spelled.split("."))
 
 
 def personal_spans(text: str | Column, tagger: Tagger | None) -> Column:
