@@ -87,3 +87,28 @@ def secret_spans(text: str | Column, rules: tuple[Rule, ...] = RULES) -> Column:
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Each row of ``docs`` (doc_id, text) with its secrets in column ``spans``."""
     return docs.select("doc_id", secret_spans("text", rules).alias("spans"))
+
+
+#: What follows the first line of a private key: its body up to the last line, if there is one.
+_KEY_BODY = re.compile(r"[A-Za-z0-9+/=:,. \r\n\\-]*?-----END [A-Z ]*PRIVATE KEY-----|[A-Za-z0-9+/=\s]*")
+
+
+def redacted(text: str | Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """The text column with each secret replaced by its kind, as in ``<access>``, private keys as a whole; null stays null."""
+
+    @F.pandas_udf("string")
+    def replace(texts: pd.Series) -> pd.Series:
+        spans = [x for _, run in chunks(texts) for x in find(run, rules)]
+        out = []
+        for text, found in zip(texts, spans, strict=True):
+            parts, last = [], 0
+            for kind, a, b in found:
+                if kind == "private_key":
+                    b = _KEY_BODY.match(text, b).end()
+                if b > last:
+                    parts += [text[last : max(a, last)], f"<{kind}>" if a >= last else ""]
+                    last = b
+            out.append("".join(parts) + text[last:] if parts else text)
+        return pd.Series(out, dtype=object)
+
+    return replace(text)

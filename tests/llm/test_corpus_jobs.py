@@ -257,6 +257,16 @@ def test_one_row_of_each_near_duplicate_group_stays(spark, table):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(2, long), (5, other), (None, third), (7, "x y z a b")], key=str)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.quality_rules, corpus_pipeline.near_duplicates, corpus_pipeline.benchmark_passages, corpus_pipeline.personal_data], ids=lambda s: s.__name__)
+def test_stages_keep_columns_whatever_their_names(spark, table, odd_dir, stage):
+    names = ["row", "key", "row_id", "row_hash", "dropped_key", "counts", "stratum"]
+    docs = table([" ".join(f"word{i}{k}" for k in range(40)) for i in range(5)]).withColumns({n: F.lit(n) for n in names})
+    kept = stage(spark, docs, odd_dir)
+    assert kept.columns == docs.columns and kept.count() == 5
+    assert {tuple(r[n] for n in names) for r in kept.collect()} == {tuple(names)}
+    assert stage(spark, docs.limit(0), odd_dir).count() == 0
+
+
 def test_stages_drop_rows_and_not_doc_ids(spark, table, odd_dir):
     clean = " ".join(f"w{i}" for i in range(400))
     passage = next(r.text for r in spark.read.parquet(f"{odd_dir}/benchmark.parquet").collect() if r.text and len(r.text.split()) > 12)
