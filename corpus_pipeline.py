@@ -12,21 +12,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import contamination, neardup, packing, personal, queries
+from cohortkit.llm import contamination, neardup, packing, personal, queries, secrets
 from cohortkit.llm.storage import store
 from cohortkit.sources.tables import read_table
 
 
-def _without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``key``, a hash that is never null, is in the only column of ``dropped``."""
-    return docs.join(dropped.toDF("dropped_key"), key == F.col("dropped_key"), "left_anti")
+def _whole(docs: DataFrame, **keys: Column) -> DataFrame:
+    """Each row of ``docs`` as one column ``row``, so that no name of its columns clashes with those of ``keys``."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *(key.alias(name) for name, key in keys.items()))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules, each row judged by itself, also where doc_ids repeat or are null."""
-    key = F.xxhash64("doc_id", "text", "lang")  # cutoffs depend on the language
-    judged = queries.judged_quality(docs.withColumn("row_key", key), read_table(spark, root, "labels"), "row_key")
-    return _without(docs, key, judged.where(~F.col("kept")).select("row_key"))
+    rows = _whole(docs, doc_id=F.col("doc_id"), text=F.col("text"), lang=F.col("lang"))
+    return queries.judged_quality(rows, read_table(spark, root, "labels"), "row").where("kept").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,19 +38,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
     found = neardup.near_duplicates(docs.select("doc_id", "text").withColumns(row), shingle=3, radius=3, keep=tuple(row))
     first = found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *row)).alias("first")).select("first.row_id", "first.row_hash")
     # Joined and made distinct by the same columns, so the texts are shuffled once at most.
-    return docs.withColumns(row).join(first, list(row), "left_semi").dropDuplicates(list(row)).select(docs.columns)
+    return _whole(docs, **row).join(first, list(row), "left_semi").dropDuplicates(list(row)).select("row.*")
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no passage of the benchmark, each row judged by itself."""
     key = F.xxhash64("doc_id", "text")
     found = contamination.contamination(docs.select(key.alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
-    return _without(docs, key, found.where("n_hit > 0").select("doc_id"))
+    return _whole(docs, key=key).join(found.where("n_hit > 0").select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind."""
-    clean = docs.withColumn("text", personal.redacted("text", personal.train(docs)))
+    """All documents, with secrets and personal data replaced by their kinds."""
+    clean = docs.withColumn("text", personal.redacted(secrets.redacted("text"), personal.train(docs)))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
