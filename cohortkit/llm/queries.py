@@ -86,7 +86,8 @@ def judged_quality(docs: DataFrame, labels: DataFrame, *keep: str) -> DataFrame:
     The columns ``keep`` of ``docs`` are carried along."""
     counted = store(quality.count_text(docs.withColumn("stratum", F.col("lang")), "doc_id", "stratum", *keep), "text-counts")
     good = labels.where("quality = 1").select(F.col("doc_id").alias("good_id")).distinct()
-    limits = quality.cutoffs(counted.join(good, F.col("doc_id") == F.col("good_id"), "left_semi"))
+    # Stored, so that Spark knows their size and need not move the counted rows to join them.
+    limits = store(quality.cutoffs(counted.join(good, F.col("doc_id") == F.col("good_id"), "left_semi")), "quality-cutoffs")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = quality.judge(counted, limits).withColumn("base_failed", failed)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (F.col("kept") & ~F.col("base_failed")).alias("kept"), *keep)
