@@ -5,23 +5,18 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortkit import config
 from cohortkit.functions import micros_between
 from cohortkit.functions.metrics import MICROS_PER_MINUTE
 from cohortkit.operators import cleaning
+from cohortkit.operators.ordered import CHUNK, with_chunk
 from cohortkit.sources import warehouse
 
 CLEAN_WITH_RECEIPT = list(config.CLEAN_COLUMNS) + ["received_at"]
-CLEAN_WITH_RECEIPT_SCHEMA = (
-    "event_id bigint, user_id bigint, event_name string, event_ts_utc timestamp_ntz, device_type string, "
-    "country string, plan_type string, received_at timestamp_ntz"
-)
 
 
 def clean_stream(raw: DataFrame, known: Sequence[str] = config.KNOWN_EVENTS) -> DataFrame:
@@ -135,48 +130,54 @@ def read_keyed(spark: SparkSession, root: str, table: str, keys: Sequence[str] |
     return _fold(spark, root, table, keys).drop(EPOCH_COLUMN)
 
 
+def read_log(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """All rows that the micro-batches of a stream have appended to a table, or None before the first one.
+
+    Starts at the newest compaction, which holds all rows up to its micro-batch,
+    and takes one folder for each later micro-batch.
+    """
+    found = [v.split("-", 1) for v in warehouse.versions(spark, root, table)]
+    base = max((epoch for epoch, tag in found if tag == COMPACTED), default="")
+    chosen = {base: COMPACTED} if base else {}
+    for epoch, tag in found:
+        if epoch > base:
+            chosen.setdefault(epoch, tag)
+    paths = [warehouse.version_path(root, table, f"{epoch}-{tag}") for epoch, tag in chosen.items()]
+    return spark.read.parquet(*paths) if paths else None
+
+
 # Staging ---------------------------------------------------------------------------------------
 
 
 def start_clean_events(
     raw: DataFrame,
-    sink: str,
+    root: str,
     checkpoint: str,
     known: Sequence[str] = config.KNOWN_EVENTS,
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Clean rows as they arrive and append each event id once to a Parquet sink.
+    """Clean rows as they arrive and append each event id once to ``fact_events`` (see ``read_log``).
 
     Per event id the first passing version is kept: within a micro-batch the
-    one with the smallest ``received_at``, across batches the first batch that
-    has one. The emitted-ids state lives in the checkpoint, and the file sink
-    commits each batch once, so a restart neither loses nor repeats rows.
+    one with the smallest ``received_at``, across batches that of the first
+    batch that has one. State holds that version and the times of the first and
+    last batch with the id; they are equal only in the batch that appends it.
+    A batch repeated after a restart keeps its time and finds its folder, so
+    rows are neither lost nor repeated.
     """
-
-    # Defined here so that it travels to the workers by value.
-    def first_version(key, batches, state: GroupState):
-        """Emit an event the first time it passes cleaning: its earliest received version."""
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = None
-        for pdf in batches:
-            rows = pdf if rows is None else pd.concat([rows, pdf], ignore_index=True)
-        state.update((True,))
-        # Most ids arrive once; otherwise the first row with the smallest receipt time.
-        yield rows if len(rows) == 1 else rows.iloc[[int(rows["received_at"].to_numpy().argmin())]]
-
-    firsts = clean_stream(raw, known).groupBy("event_id").applyInPandasWithState(
-        first_version,
-        outputStructType=CLEAN_WITH_RECEIPT_SCHEMA,
-        stateStructType="emitted boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    rows = clean_stream(raw, known).withColumn("_batch", F.current_timestamp())
+    firsts = rows.groupBy("event_id").agg(
+        F.min_by(F.struct(*CLEAN_WITH_RECEIPT), "received_at").alias("_row"), F.min("_batch").alias("_first"), F.max("_batch").alias("_last")
     )
-    writer = firsts.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _start(raw, writer, trigger, state_partitions, sink)
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        if not _epoch_done(spark, root, "fact_events", epoch):
+            _write_epoch(spark, batch.where("_first = _last").select("_row.*"), root, "fact_events", epoch)
+
+    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return _start(raw, writer, trigger, state_partitions)
 
 
 # Live reports ----------------------------------------------------------------------------------
@@ -310,6 +311,48 @@ def event_counts(rows: DataFrame, delay_hours: int = 2) -> DataFrame:
     )
 
 
+# Sessions are kept as parts: stretches of a user's time in which no gap exceeds the limit. Parts of any
+# batches join into the same sessions, whatever their order.
+SESSION_PARTS = "session_parts"
+
+
+def event_times() -> Column:
+    """What the newest batch changes about one event, from all its times and the batches that brought them.
+
+    An event with one time adds 1 to the count of its session. One delivered again with another
+    time counts once in each session that holds any of its times, so each of its times is listed
+    with its id, and the 1 counted at first is taken back.
+    """
+    newest = F.array_max(F.transform("_seen", lambda s: s["batch"]))
+    before = F.array_distinct(F.transform(F.filter("_seen", lambda s: s["batch"] < newest), lambda s: s["at"]))
+    new = F.array_except(F.transform("_seen", lambda s: s["at"]), before)
+    moved = F.size(before) + F.size(new) > 1
+
+    def times(at: Column, counted: Column) -> Column:
+        return F.transform(at, lambda t: F.struct(t.alias("at"), counted.cast("long").alias("events"), F.when(moved, F.col("event_id")).alias("moved_id")))
+
+    take_back = (F.size(before) == 1) & (F.size(new) > 0)
+    return F.concat(times(new, F.when(moved, 0).otherwise(1)), F.filter(times(before, F.lit(-1)), lambda _: take_back))
+
+
+def session_parts(times: DataFrame, gap_minutes: int = config.SESSION_GAP_MINUTES) -> DataFrame:
+    """Join event times (user_id, at, events, moved_id) of one user and hour into parts of sessions."""
+    in_hour = Window.partitionBy("user_id", CHUNK).orderBy("at")
+    opens = F.coalesce((micros_between(F.lag("at").over(in_hour), "at") > gap_minutes * MICROS_PER_MINUTE).cast("int"), F.lit(0))
+    numbered = with_chunk(times, "at").withColumn("_opens", opens).withColumn("_part", F.sum("_opens").over(in_hour))
+    return numbered.groupBy("user_id", CHUNK, "_part", "moved_id").agg(
+        F.min("at").alias("session_start"), F.max("at").alias("session_end"), F.sum("events").alias("events")
+    ).drop(CHUNK, "_part")
+
+
+def _with_session(parts: DataFrame, gap_minutes: int) -> DataFrame:
+    """Number the session of every part. A user has at most a few parts an hour, however many events."""
+    in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce((micros_between(reached, "session_start") > gap_minutes * MICROS_PER_MINUTE).cast("int"), F.lit(1))
+    return parts.withColumn("_opens", opens).withColumn("session_number", F.sum("_opens").over(in_order).cast("int")).drop("_opens")
+
+
 def start_sessions(
     raw: DataFrame,
     root: str,
@@ -318,39 +361,46 @@ def start_sessions(
     known: Sequence[str] = config.KNOWN_EVENTS,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Gap-based user sessions kept current as rows arrive, however late.
 
-    A session window whose gap is one microsecond longer than ``gap_minutes``
-    starts a new session only after a gap of strictly more than the limit.
-    Exact copies of a row are removed first, so ``events`` counts each row
-    once; a late row may extend or merge sessions. Each micro-batch publishes
-    the sessions as a new version of ``sessions`` (the aggregation runs in
-    complete mode: late rows can merge any two sessions of a user).
+    State holds the times of each event, so a row delivered again changes
+    nothing and a corrected time counts once in a session. Each micro-batch
+    appends only the parts of sessions that it starts, extends or joins;
+    ``read_sessions`` joins the parts. Every ``compact_every`` batches they are
+    joined in storage too. Batch times tell new rows from known ones, so the
+    clock of a driver that takes over must not be behind that of the last one.
     """
-    gap = f"{gap_minutes * MICROS_PER_MINUTE + 1} microseconds"
-    rows = clean_stream(raw, known).select("user_id", "event_id", "event_ts_utc").dropDuplicates(["user_id", "event_id", "event_ts_utc"])
-    sessions = rows.groupBy("user_id", F.session_window("event_ts_utc", gap)).agg(
-        F.min("event_ts_utc").alias("session_start"), F.max("event_ts_utc").alias("session_end"), F.count(F.lit(1)).alias("events")
-    ).drop("session_window")
+    seen = F.struct(F.col("event_ts_utc").alias("at"), F.current_timestamp().alias("batch")).alias("_time")
+    events = clean_stream(raw, known).select("user_id", "event_id", seen).groupBy("user_id", "event_id").agg(F.collect_set("_time").alias("_seen"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        if not _epoch_done(spark, root, "sessions", epoch):
-            _write_epoch(spark, batch, root, "sessions", epoch)
-
-    writer = sessions.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+        if _epoch_done(spark, root, SESSION_PARTS, epoch):
+            return
+        times = batch.select("user_id", F.inline(event_times()))
+        _write_epoch(spark, session_parts(times, gap_minutes), root, SESSION_PARTS, epoch)
+        if compact_every and epoch > 0 and epoch % compact_every == 0:
+            parts = _with_session(read_log(spark, root, SESSION_PARTS), gap_minutes)
+            # The times of a moved event stay apart: a later part may join the sessions that hold them.
+            joined = parts.groupBy("user_id", "session_number", "moved_id").agg(
+                F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("events").alias("events")
+            )
+            _write_epoch(spark, joined.drop("session_number"), root, SESSION_PARTS, epoch, tag=COMPACTED)
+
+    writer = events.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _start(raw, writer, trigger, state_partitions)
 
 
-def number_sessions(sessions: DataFrame) -> DataFrame:
-    """Session numbers per user in time order, and lengths in minutes."""
-    w = Window.partitionBy("user_id").orderBy("session_start")
-    return sessions.select(
-        "user_id",
-        F.row_number().over(w).cast("int").alias("session_number"),
-        "session_start",
-        "session_end",
-        "events",
-        (micros_between("session_start", "session_end") / F.lit(float(MICROS_PER_MINUTE))).alias("duration_minutes"),
+def read_sessions(spark: SparkSession, root: str, gap_minutes: int = config.SESSION_GAP_MINUTES) -> DataFrame | None:
+    """The sessions of ``start_sessions`` as of its last micro-batch, numbered per user in time order, or None before the first."""
+    parts = read_log(spark, root, SESSION_PARTS)
+    if parts is None:
+        return None
+    sessions = _with_session(parts, gap_minutes).groupBy("user_id", "session_number").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        (F.sum("events") + F.count_distinct("moved_id")).alias("events"),
     )
+    return sessions.withColumn("duration_minutes", micros_between("session_start", "session_end") / F.lit(float(MICROS_PER_MINUTE)))
