@@ -150,7 +150,7 @@ def _parse(file, offset: int, payloads: bool) -> tuple[dict, int]:
     return {
         "record_type": kind, "record_id": fields.get("warc-record-id", "").strip("<>"), "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
         "url": fields.get("warc-target-uri"), "payload_bytes": size, "payload_digest": digest or (None if kind == "revisit" else _digest(payload)), "payload": payload if payloads and kind != "revisit" else None,
-    }, end
+    }, end
 
 
 def _next_start(file, offset: int) -> int:

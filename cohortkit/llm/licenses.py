@@ -184,7 +184,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     found = spans.groupBy("doc_id", "copy").agg(
         F.count(base).alias("n_base"), F.min(base).alias("first_word"), F.max(base).alias("last_word"), F.max("share").alias("score"),
         F.collect_set(F.when(F.col("base"), F.col("label"))).alias("base_labels"), F.collect_set("label").alias("labels"),
-    )
+    )
     found = found.withColumnsRenamed({"doc_id": "found_id", "copy": "found_copy"})
     rows = docs.select(*keys, F.size(_words("text")).cast("long").alias("n_words"))
     joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("copy") == F.col("found_copy")), "left")

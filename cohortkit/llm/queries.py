@@ -35,10 +35,14 @@ def _span_report(found: DataFrame, kinds: tuple[str, ...], base: Column) -> Data
 
 
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Write all pages to web archives, equal payloads once, and list the records read back."""
+    """Write all pages to web archives, equal payloads once, and list the records read back.
+
+    Fails if any bytes of the archives can't be read, as pages would be missing.
+    """
     written = archives.write_archives(read_table(spark, root, "pages"))
     page = lambda c: F.regexp_extract(c, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
-    records = archives.read_archives(written, payloads=False).where("problem is null")
+    damaged = F.raise_error(F.concat(F.lit("damaged archive: "), "problem")).cast("boolean")
+    records = archives.read_archives(written, payloads=False).where(F.when(F.col("problem").isNotNull(), damaged).otherwise(True))
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
 
 

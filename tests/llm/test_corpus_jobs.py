@@ -146,7 +146,7 @@ def tokenizer_file():
 TEXTS = [
     None, "", "Hello, World! it's don't <|endoftext|> x", "a\u0301 \u00e1 \u212a \u0130 \u03a3\u03a3 \u00a0 b\u2028c 12ab ab, ab. (ab) ab.. ab'", "word " * 9000, "x" * 5000,
     "naïve Straße 東京 123 !!! \x85 \x1c",
-]
+]
 
 
 def test_packing_keeps_every_token_once(spark, table, tokenizer_file):
@@ -180,7 +180,7 @@ def test_packing_keeps_every_token_once(spark, table, tokenizer_file):
 URLS = [
     "http://www.Example.com/en/1?x=/fr/", "https://a.example.com/en/1", "https://example.com", "https://xexample.net/es/", "ftp://n.net/fr/?a=1#b", "net/es/1", None, "", "://net/es/", "a://b://net/fr/",
     "https://x.net/ES/1", "https://x.net:80/es/1", "http://?q=http://example.com/en/", "http://u.example.org/a\nb/c",
-]
+]
 
 
 def plain_url(url):
