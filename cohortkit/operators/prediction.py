@@ -216,7 +216,7 @@ def first_hour_features(
     """
     limit = F.col("signup_time") + F.make_dt_interval(F.lit(0), F.lit(observe_hours))
     observed = signups.select("user_id", "signup_time", "landing_time", F.explode(F.sequence(hour_chunk("signup_time"), hour_chunk(limit))).alias("_hour"))
-    rows = fact.select("user_id", "event_name", "event_ts_utc", "device_type", hour_chunk("event_ts_utc").alias("_hour"))
+    rows = fact.select("user_id", "event_id", "event_name", "event_ts_utc", "device_type", hour_chunk("event_ts_utc").alias("_hour"))
     rows = rows.join(observed, ["user_id", "_hour"]).where(F.col("event_ts_utc").between(F.col("signup_time"), limit))
     minutes_after = micros_between("signup_time", "event_ts_utc") / F.lit(60_000_000.0)
     agg = rows.groupBy("user_id", "signup_time", "landing_time").agg(
@@ -227,7 +227,7 @@ def first_hour_features(
         F.sum((F.col("event_name") == "login").cast("int")).alias("logins_first_hour"),
         F.min(F.when(F.col("event_name") == "verify_email", minutes_after)).alias("minutes_to_verify"),
         F.min(F.when(F.col("event_name") == "start_trial", minutes_after)).alias("minutes_to_trial"),
-        F.max_by("device_type", "event_ts_utc").alias("device"),
+        F.max(F.struct("event_ts_utc", "event_id", "device_type"))["device_type"].alias("device"),
     )
     landed = F.col("landing_time").isNotNull() & (F.col("landing_time") <= F.col("signup_time"))
     unseen = float(observe_hours * 60 * 2)

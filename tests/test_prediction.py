@@ -11,6 +11,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
+from cohortkit.operators.prediction import first_hour_features
 from cohortkit.plans import prediction
 from cohortkit.plans.sql_common import CLEAN_EVENTS_SQL, FIRST_STEP_TIMES_SQL
 from tests.compare import duck
@@ -136,3 +137,14 @@ def test_forecast_equals_least_squares_on_the_same_series(spark, request, which)
     expected = np.maximum(np.expm1(np.array([row(d) for d in future]) @ beta), 0.0)
     got = prediction.active_users_forecast(spark, root).toPandas().sort_values("days_ahead")
     assert np.allclose(got["dau_forecast"].to_numpy(), expected, rtol=1e-6, atol=1e-6)
+
+
+def test_device_of_equal_times_is_that_of_the_latest_event_id(spark):
+    """Made-up user whose two events after signup have one time."""
+    at = dt.datetime(2024, 3, 1, 10)
+    events = [(5, 1, "signup", at, "web"), (9, 1, "login", at, "ios"), (7, 1, "login", at, "android")]
+    signups = spark.createDataFrame([(1, at, None)], "user_id bigint, signup_time timestamp_ntz, landing_time timestamp_ntz")
+    schema = "event_id bigint, user_id bigint, event_name string, event_ts_utc timestamp_ntz, device_type string"
+    for rows in (events, events[::-1]):
+        (found,) = first_hour_features(spark.createDataFrame(rows, schema), signups).collect()
+        assert (found.device_web, found.device_android, found.device_ios) == (0, 0, 1)
