@@ -81,3 +81,16 @@ def test_staging_keeps_the_first_delivered_version(spark, scratch):
     rows = queries.read_log(spark, f"{scratch}/out", "fact_events").collect()
     minute = lambda t: int((t - START).total_seconds() // 60)
     assert sorted((r.event_id, minute(r.received_at)) for r in rows) == [(1, 5), (2, 6), (3, 4)]
+
+
+def _keeps_state_on_disk(spark, folder, start):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    _deliver(spark, folder, [(1, 7, 0, 1)], start)
+    with open(f"{folder}/checkpoint/offsets/0") as saved:
+        assert "RocksDBStateStoreProvider" in saved.read()
+    assert spark.conf.get(provider) == before
+
+
+def test_session_state_lives_on_disk(spark, scratch):
+    _keeps_state_on_disk(spark, scratch, queries.start_sessions)
