@@ -94,3 +94,7 @@ def _keeps_state_on_disk(spark, folder, start):
 
 def test_session_state_lives_on_disk(spark, scratch):
     _keeps_state_on_disk(spark, scratch, queries.start_sessions)
+
+
+def test_staging_state_lives_on_disk(spark, scratch):
+    _keeps_state_on_disk(spark, scratch, queries.start_clean_events)
