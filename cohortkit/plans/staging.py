@@ -45,7 +45,7 @@ def deduplicate_events(spark: SparkSession, root: str) -> DataFrame:
 def batch_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery batch: repeats, nulls, unknown names, late and clock-ahead rows."""
     vocab = inputs.vocabulary(spark, root)
-    return cleaning.batch_quality_report(tables.event_log(spark, root), vocab.known)
+    return cleaning.batch_quality_report(tables.event_log(spark, root), vocab.known, inputs.tasks(spark, root))
 
 
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
