@@ -16,11 +16,12 @@ from cohortkit import config
 from cohortkit.functions import micros_between
 from cohortkit.functions.metrics import MICROS_PER_MINUTE
 from cohortkit.operators.ordered import CHUNK, with_chunk
+from cohortkit.operators.spread import spread
 
 ORDER = ["event_ts_utc", "event_id"]
 
 
-def sessionize_events(fact: DataFrame, gap_minutes: int = config.SESSION_GAP_MINUTES) -> DataFrame:
+def sessionize_events(fact: DataFrame, gap_minutes: int = config.SESSION_GAP_MINUTES, tasks: int | None = None) -> DataFrame:
     """Each staged row with its per-user ``session_number`` (1, 2, ...) and ``session_start``.
 
     One shuffle of the rows, by (user, hour chunk). Inside a chunk a window
@@ -28,10 +29,12 @@ def sessionize_events(fact: DataFrame, gap_minutes: int = config.SESSION_GAP_MIN
     then tells each chunk whether its first row starts a session, how many
     sessions began before it and the start of the session it continues. The
     summary is joined back on the same keys, so the rows are not shuffled again.
+    ``tasks``: see ``spread``.
     """
     gap = F.lit(gap_minutes * MICROS_PER_MINUTE)
     ts = F.col("event_ts_utc")
     rows = with_chunk(fact.select("event_id", "user_id", "event_name", "event_ts_utc"), "event_ts_utc")
+    rows = spread(rows, tasks, "user_id", CHUNK)
     in_chunk = Window.partitionBy("user_id", CHUNK).orderBy(*ORDER)
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev = F.lag("event_ts_utc").over(in_chunk)
@@ -46,6 +49,7 @@ def sessionize_events(fact: DataFrame, gap_minutes: int = config.SESSION_GAP_MIN
         F.sum(F.col("_new").cast("long")).alias("_n"),
         F.max(F.when(F.col("_new"), ts)).alias("_last_start"),
     )
+    chunks = spread(chunks, tasks, "user_id")
     by_chunk = Window.partitionBy("user_id").orderBy(CHUNK)
     before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
     prev_last = F.lag("_last_ts").over(by_chunk)

@@ -11,7 +11,7 @@ from cohortkit.plans.sql_common import CLEAN_EVENTS_SQL, micros_sql, pct_sql
 
 def sessionize_events(spark: SparkSession, root: str) -> DataFrame:
     """Each staged event with its session number and start."""
-    return sessions.sessionize_events(inputs.fact(spark, root)[0])
+    return sessions.sessionize_events(inputs.fact(spark, root)[0], tasks=inputs.tasks(spark, root))
 
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
