@@ -77,10 +77,11 @@ def sessionize_events(fact: DataFrame, gap_minutes: int = config.SESSION_GAP_MIN
     )
 
 
-def session_summary(sessions: DataFrame) -> DataFrame:
-    """One row per (user, session): start, end, distinct events and length in minutes."""
+def session_summary(sessions: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One row per (user, session): start, end, distinct events and length in minutes. ``tasks``: see ``spread``."""
     return (
-        sessions.groupBy("user_id", "session_number")
+        spread(sessions, tasks, "user_id", "session_number", "event_id")
+        .groupBy("user_id", "session_number")
         .agg(
             F.min("event_ts_utc").alias("session_start"),
             F.max("event_ts_utc").alias("session_end"),

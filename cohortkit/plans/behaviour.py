@@ -16,7 +16,8 @@ def sessionize_events(spark: SparkSession, root: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per user session."""
-    return sessions.session_summary(sessions.sessionize_events(inputs.fact(spark, root)[0]))
+    tasks = inputs.tasks(spark, root)
+    return sessions.session_summary(sessions.sessionize_events(inputs.fact(spark, root)[0], tasks=tasks), tasks)
 
 
 def journey_transitions(spark: SparkSession, root: str) -> DataFrame:
