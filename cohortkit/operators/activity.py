@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortkit import config
 from cohortkit.functions import pct
+from cohortkit.operators.spread import spread
 
 
 def heavy_users(fact: DataFrame, top: int = 20) -> DataFrame:
@@ -72,10 +73,16 @@ def user_activity_summary(
     )
 
 
-def event_volume_daily(fact: DataFrame) -> DataFrame:
-    """Per (date, event name): rows, distinct events and distinct users."""
-    return fact.groupBy(F.to_date("event_ts_utc").alias("event_date"), "event_name").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("event_id").alias("distinct_events"),
-        F.count_distinct("user_id").alias("users"),
-    )
+def event_volume_daily(fact: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Per (date, event name): rows, distinct events and distinct users. ``tasks``: see ``spread``.
+
+    Events and users are counted apart and added up, as one aggregate with both
+    would copy every row for each of them.
+    """
+    keys = ["event_date", "event_name"]
+    rows = fact.select(F.to_date("event_ts_utc").alias("event_date"), "event_name", "event_id", "user_id")
+    none = F.lit(0).cast("long")
+    events = spread(rows, tasks, *keys, "event_id").groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("event_id").alias("distinct_events"))
+    users = spread(rows, tasks, *keys, "user_id").groupBy(*keys).agg(F.count_distinct("user_id").alias("users"))
+    parts = events.withColumn("users", none).unionByName(users.select(*keys, none.alias("row_count"), none.alias("distinct_events"), "users"))
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("row_count", "distinct_events", "users")])

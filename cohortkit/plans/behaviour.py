@@ -44,7 +44,7 @@ def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def event_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily rows, events and users per event name."""
-    return activity.event_volume_daily(inputs.fact(spark, root)[0])
+    return activity.event_volume_daily(inputs.fact(spark, root)[0], inputs.tasks(spark, root))
 
 
 # Reference SQL (DuckDB), used by the tests.
