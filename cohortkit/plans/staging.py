@@ -17,7 +17,7 @@ def clean_events(spark: SparkSession, root: str) -> DataFrame:
 
 def constraint_report(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the raw table's primary key and required columns."""
-    return cleaning.constraint_report(tables.event_log(spark, root))
+    return cleaning.constraint_report(tables.event_log(spark, root), inputs.tasks(spark, root))
 
 
 def event_profile(spark: SparkSession, root: str) -> DataFrame:
