@@ -39,9 +39,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def chunks(texts, most: int = 4 << 20) -> Iterator[tuple[int, list[bytes]]]:
+def chunks(texts, most: int = 512 << 10) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of texts as UTF-8 (null: empty), with the place of the first; a run
-    ends once it holds ``most`` bytes, so its memory follows the longest text."""
+    ends once it holds ``most`` bytes, so its memory follows the longest text.
+    Arrays made from a run take many times its bytes."""
     run, size, begin = [], 0, 0
     for i, text in enumerate(texts):
         run.append(b"" if text is None else text.encode())
