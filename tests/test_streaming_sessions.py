@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortkit import config
 from cohortkit.streaming import queries
@@ -98,3 +99,20 @@ def test_session_state_lives_on_disk(spark, scratch):
 
 def test_staging_state_lives_on_disk(spark, scratch):
     _keeps_state_on_disk(spark, scratch, queries.start_clean_events)
+
+
+def test_state_leaves_memory_while_it_is_still_small(spark, scratch):
+    """The state of 400,000 made-up events, about 40 MB for each partition, goes to disk instead of staying in write buffers."""
+    at = F.lit(START).cast("timestamp_ntz")
+    made_up = {"event_id": F.col("id"), "user_id": F.col("id"), "event_name": F.lit("login"), "event_timestamp": at, "device_type": F.lit("web"),
+               "country": F.lit("US"), "plan_type": F.lit("free"), "batch_id": F.lit(1), "received_at": at}
+    spark.range(400_000).select(*[made_up[f.name].cast(f.dataType).alias(f.name) for f in config.EVENT_LOG_SCHEMA]).write.parquet(f"{scratch}/input")
+    stream = spark.readStream.schema(config.EVENT_LOG_SCHEMA).parquet(f"{scratch}/input")
+    query = queries.start_clean_events(stream, f"{scratch}/out", f"{scratch}/checkpoint", state_partitions=2)
+    try:
+        query.processAllAvailable()
+        state = [s for p in query.recentProgress for s in p["stateOperators"]]
+    finally:
+        query.stop()
+    assert max(s["customMetrics"]["rocksdbSstFileSize"] for s in state) > 0
+    assert queries.read_log(spark, f"{scratch}/out", "fact_events").count() == 400_000
